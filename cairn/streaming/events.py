@@ -41,7 +41,8 @@ def merge_staged_batch(spark: SparkSession, batch: DataFrame, target: str, state
             return
         stored = partitions_of(read_table(spark, target, _STAGED_SCHEMA), EVENT_DATE, days)
         merged = top_row_per_key(stored.unionByName(candidates), EVENT_KEY, [F.col("event_id").asc()])
-        overwrite_partitions(spark, merged, target, EVENT_DATE, f"{state}/staging/batch={batch_id}")
+        overwrite_partitions(spark, merged, target, EVENT_DATE, f"{state}/staging/batch={batch_id}",
+                             spread=("event_id",))
     finally:
         candidates.unpersist()
 
@@ -63,18 +64,17 @@ def read_staged_events(spark: SparkSession, target: str) -> DataFrame:
 # ---- hourly counts ---------------------------------------------------------------------------
 
 LATENESS = "25 hours"  # a row counts when it loads at most one day after its hour closes
-WINDOW_DATE = "window_date"
+WINDOW_MONTH = "window_month"
 
 _CONTRIB_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("event_name_clean", T.StringType()),
     T.StructField("who", T.StringType()), T.StructField("events", T.LongType()),
-    T.StructField(WINDOW_DATE, T.DateType()), T.StructField("batch_id", T.LongType()),
+    T.StructField(WINDOW_MONTH, T.DateType()), T.StructField("batch_id", T.LongType()),
 ])
-_COUNTS_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()), T.StructField("event_name_clean", T.StringType()),
-    T.StructField("events", T.LongType()), T.StructField("users", T.LongType()),
-    T.StructField(WINDOW_DATE, T.DateType()),
+_PROGRESS_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()), T.StructField("closed_through", T.TimestampType()),
 ])
+COUNT_COLUMNS = ["window_start", "event_name_clean", "events", "users"]
 
 
 def hourly_counting_input(events: DataFrame, copy_horizon: str = "1 hour") -> DataFrame:
@@ -89,36 +89,47 @@ def hourly_counting_input(events: DataFrame, copy_horizon: str = "1 hour") -> Da
     return on_time.withWatermark("_ingested_at", copy_horizon).dropDuplicatesWithinWatermark(["event_id"])
 
 
-def _emit(spark: SparkSession, contributions: DataFrame, output: str, staging: str, closed_before=None) -> None:
-    windows = contributions
-    if closed_before is not None:
-        windows = windows.where(F.col("window_start") + F.expr(f"INTERVAL {LATENESS}") < F.lit(closed_before))
-    counts = windows.groupBy(WINDOW_DATE, "window_start", "event_name_clean").agg(
-        F.sum("events").cast("long").alias("events"), F.count_distinct("who").alias("users"),
-    ).select("window_start", "event_name_clean", "events", "users", WINDOW_DATE)
-    overwrite_partitions(spark, counts, output, WINDOW_DATE, staging)
+def _window_counts(contributions: DataFrame) -> DataFrame:
+    """Events and distinct actors per hour and name, over every batch's contribution."""
+    return contributions.groupBy("window_start", "event_name_clean").agg(
+        F.sum("events").cast("long").alias("events"), F.count_distinct("who").alias("users"))
+
+
+def _closes(lo, hi) -> "F.Column":
+    closes_at = F.col("window_start") + F.expr(f"INTERVAL {LATENESS}")
+    cond = closes_at < F.lit(hi)
+    if lo is not None:
+        cond = cond & (closes_at >= F.lit(lo))
+        cond = cond & (F.col(WINDOW_MONTH) >= F.trunc(F.to_date(F.lit(lo) - F.expr(f"INTERVAL {LATENESS}")), "month"))
+    return cond & (F.col(WINDOW_MONTH) <= F.trunc(F.to_date(F.lit(hi)), "month"))
 
 
 def count_hourly_batch(spark: SparkSession, batch: DataFrame, state: str, batch_id: int) -> None:
     """Record one micro-batch's contribution per (hour, name, actor) under its batch id, then
-    emit the hours of the touched days that can no longer change."""
+    emit the hours that closed with this batch: those whose lateness deadline passed."""
     batch = batch.persist()
     try:
         contrib = batch.groupBy("window_start", "event_name_clean", "who").agg(
-            F.count(F.lit(1)).alias("events")).withColumn(WINDOW_DATE, F.to_date("window_start")).withColumn(
+            F.count(F.lit(1)).alias("events")).withColumn(
+            WINDOW_MONTH, F.trunc(F.to_date("window_start"), "month")).withColumn(
             "batch_id", F.lit(batch_id).cast("long"))
-        # Partitions (day, batch) belong to this batch alone, so a replay rewrites only its own.
-        (contrib.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(WINDOW_DATE, "batch_id").parquet(f"{state}/contributions"))
+        # Partitions (month, batch) belong to this batch alone, so a replay rewrites only its own.
+        (contrib.repartition(WINDOW_MONTH).sortWithinPartitions("window_start").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(WINDOW_MONTH, "batch_id")
+         .parquet(f"{state}/contributions"))
         newest = batch.agg(F.max("_ingested_at")).collect()[0][0]
-        days = touched_values(contrib, WINDOW_DATE)
     finally:
         batch.unpersist()
-    if newest is None:
+    progress = read_table(spark, f"{state}/progress", _PROGRESS_SCHEMA)
+    lo = progress.where(F.col("batch_id") < batch_id).agg(F.max("closed_through")).collect()[0][0]
+    hi = max(v for v in (newest, lo) if v is not None) if (newest or lo) else None
+    if hi is None:
         return
     stored = read_table(spark, f"{state}/contributions", _CONTRIB_SCHEMA)
-    touched = partitions_of(stored, WINDOW_DATE, days)
-    _emit(spark, touched, f"{state}/hourly_counts", f"{state}/staging/emit={batch_id}", newest)
+    closing = _window_counts(stored.where(_closes(lo, hi)))
+    (closing.withColumn("emitted_by", F.lit(batch_id).cast("long")).coalesce(1).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("emitted_by").parquet(f"{state}/emitted"))
+    spark.createDataFrame([(batch_id, hi)], _PROGRESS_SCHEMA).write.mode("append").parquet(f"{state}/progress")
 
 
 def hourly_counts_stream(spark: SparkSession, events: DataFrame, state: str, available_now: bool = True) -> StreamingQuery:
@@ -130,7 +141,8 @@ def hourly_counts_stream(spark: SparkSession, events: DataFrame, state: str, ava
 
 
 def finalize_hourly_counts(spark: SparkSession, state: str) -> DataFrame:
-    """After all input: emit every remaining hour and return the counts."""
+    """After all input: the final counts of every hour, recomputed from all contributions
+    (exact even when loads arrived out of order), stored as the final table."""
     stored = read_table(spark, f"{state}/contributions", _CONTRIB_SCHEMA)
-    _emit(spark, stored, f"{state}/hourly_counts", f"{state}/staging/final")
-    return read_table(spark, f"{state}/hourly_counts", _COUNTS_SCHEMA).drop(WINDOW_DATE)
+    _window_counts(stored).write.mode("overwrite").parquet(f"{state}/final")
+    return spark.read.parquet(f"{state}/final").select(*COUNT_COLUMNS)

@@ -44,8 +44,17 @@ def partitions_of(stored: DataFrame, column: str, values: list) -> DataFrame:
     return stored.where(cond)
 
 
-def overwrite_partitions(spark: SparkSession, merged: DataFrame, target: str, column: str, staging: str) -> None:
-    """Replace the partitions present in ``merged`` with its rows."""
+def overwrite_partitions(spark: SparkSession, merged: DataFrame, target: str, column: str, staging: str,
+                         spread: tuple[str, ...] = ()) -> None:
+    """Replace the partitions present in ``merged`` with its rows.
+
+    Rows are range-partitioned on the partition column (plus ``spread`` columns that split a
+    large partition value across tasks), so each task writes a contiguous run of partitions
+    and each partition gets few files, however many partitions a batch touches.
+    """
     merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(target))
+    staged = spark.read.parquet(staging)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = staged.repartitionByRange(n, column, *spread)
+    (ranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(target))
