@@ -14,10 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cairn.session import ensure_checkpoint_dir
+
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
     """Return ``(node, component)`` for every node that has an edge; ``component`` is the
     smallest node id of its component (binary string order)."""
+    ensure_checkpoint_dir(edges.sparkSession)
     both = (
         edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
         .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))

@@ -3,7 +3,9 @@
 A cumulative window with no partition (or with only a few groups) runs in one task. Instead:
 
 1. range-partition the rows on the ordering columns, so each slice holds one contiguous,
-   balanced stretch of the order (a hot instant is split by the tie-breaker column);
+   balanced stretch of the order (a hot instant is split by the tie-breaker column), and
+   checkpoint the sliced rows once: range bounds come from sampling, so every later step
+   must read the same slicing rather than recompute it (this also cuts the lineage);
 2. sum each slice per group: a table of slices x groups, small by construction;
 3. prefix-sum those slice totals to get the offset each slice starts from;
 4. run the cumulative window inside each slice and add its broadcast offset.
@@ -18,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cairn.session import ensure_checkpoint_dir
+
 _SLICE = "__slice"
 
 
@@ -40,6 +44,7 @@ def running_totals(
     empty grouping means over all rows), ordered by ``order_by`` ascending with NULLs first
     and a ROWS frame (this row and all before it)."""
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     exact = F.col(value).cast(exact_type)
     ordering = [F.col(c).asc_nulls_first() for c in order_by]
@@ -48,11 +53,11 @@ def running_totals(
         df.withColumn("__v", exact)
         .repartitionByRange(n, *ordering)
         .withColumn(_SLICE, F.spark_partition_id())
+        .checkpoint()
     )
-    # Everything below needs the slice id, so later windows share one shuffle on it.
-    sliced = sliced.repartition(_SLICE)
 
-    out = sliced
+    # clustered by slice, so every window below reuses one shuffle
+    out = sliced.repartition(_SLICE)
     for name, groups in outputs.items():
         groups = list(groups)
         totals = sliced.groupBy(_SLICE, *groups).agg(F.sum("__v").alias("__slice_sum"))

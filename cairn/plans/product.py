@@ -7,7 +7,7 @@ and joins on (user, month) keys, never as windows that would gather a hot user i
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.events import (
@@ -117,16 +117,20 @@ def _retention_table(counts: DataFrame) -> DataFrame:
 SEGMENT = ["cohort_month", "acquisition_event", "acquired_via_nfc"]
 
 
+def _with_cohort_size(counts: DataFrame) -> DataFrame:
+    """Cohort size = users at offset 0: every user is active in its own cohort month, so the
+    segment size is read off the (small) counted table instead of a second pass over events."""
+    size = F.max(F.when(F.col("months_since_acquisition") == 0, F.col("retained_users"))).over(
+        Window.partitionBy(*SEGMENT))
+    return counts.withColumn("cohort_users", size)
+
+
 def retention_from_profiles(profiles: DataFrame, user: str) -> DataFrame:
     """Cohort retention from per-user profiles carrying their active months. Each exploded
-    row is unique per (user, month), so counting rows counts distinct users; the cohort size
-    is the segment's user count (every user is active in its own cohort month)."""
+    row is unique per (user, month), so counting rows counts distinct users."""
     rows = _user_month_rows(profiles, user)
     retained = rows.groupBy(*SEGMENT, "months_since_acquisition").agg(F.count(F.lit(1)).alias("retained_users"))
-    sizes = profiles.where(F.col("cohort_month").isNotNull()).groupBy(*SEGMENT).agg(
-        F.count(F.lit(1)).alias("cohort_users"))
-    # Segments are bounded by months x event names x 2, so this join is small on both sides.
-    return _retention_table(retained.join(sizes, SEGMENT))
+    return _retention_table(_with_cohort_size(retained))
 
 
 def fct_user_retention(staged: DataFrame) -> DataFrame:
@@ -144,9 +148,7 @@ def approx_retention_counts(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
     rows = _user_month_rows(profiles, "unified_user_id")
     retained = rows.groupBy(*SEGMENT, "months_since_acquisition").agg(
         F.approx_count_distinct("unified_user_id", rsd).alias("retained_users"))
-    sizes = profiles.where(F.col("cohort_month").isNotNull()).groupBy(*SEGMENT).agg(
-        F.approx_count_distinct("unified_user_id", rsd).alias("cohort_users"))
-    return _retention_table(retained.join(sizes, SEGMENT))
+    return _retention_table(_with_cohort_size(retained))
 
 
 def nfc_vs_signup_retention(staged: DataFrame) -> DataFrame:

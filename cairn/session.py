@@ -22,6 +22,7 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in SESSION_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    shared_root(spark)
     return spark
 
 
@@ -41,6 +42,11 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint`` writes to the shared folder."""
+    shared_root(spark)
+
+
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/{label}/run-{uuid.uuid4().hex[:12]}"
