@@ -153,24 +153,33 @@ def approx_retention_counts(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def nfc_vs_signup_retention(staged: DataFrame) -> DataFrame:
     """Pooled month 1, 3 and 6 retention of tapping and non-tapping users; users count as
-    eligible only when the data reaches that many months past their cohort month."""
+    eligible only when the data reaches that many months past their cohort month.
+
+    One pass over events: per-user profiles are folded into a small table keyed by (flag,
+    milestone, cohort month); the last activity month and the eligibility test are applied
+    to that table."""
     profiles = user_profiles(staged, with_months=True).where(F.col("cohort_month").isNotNull())
-    last_month = staged.where(F.col("timestamp").isNotNull() & F.col("unified_user_id").isNotNull()).select(
-        F.max(month_index("timestamp"))).scalar()
+    milestones = F.array(*[F.lit(m).cast("long") for m in RETENTION_MILESTONES])
     per = profiles.select(
         "acquired_via_nfc", "active_months", month_index("first_seen_at").alias("__c"),
-        F.explode(F.array(*[F.lit(m).cast("long") for m in RETENTION_MILESTONES])).alias("months_since_acquisition"),
+        F.explode(milestones).alias("months_since_acquisition"),
     )
-    target = F.col("__c") + F.col("months_since_acquisition")
-    eligible = target <= last_month
-    counts = per.groupBy("acquired_via_nfc", "months_since_acquisition").agg(
-        F.count_if(eligible).alias("eligible_users"),
-        F.count_if(eligible & F.array_contains("active_months", target)).alias("retained_users"),
+    folded = per.groupBy("acquired_via_nfc", "months_since_acquisition", "__c").agg(
+        F.count(F.lit(1)).alias("__users"),
+        F.count_if(F.array_contains("active_months", F.col("__c") + F.col("months_since_acquisition"))).alias("__kept"),
+        F.max(F.array_max("active_months")).alias("__last"),
     )
+    # (2 flags x 3 milestones x cohort months) rows: one partition is enough for this window.
+    last_month = F.max("__last").over(Window.partitionBy())
+    eligible = F.col("__c") + F.col("months_since_acquisition") <= last_month
+    counts = folded.select("acquired_via_nfc", "months_since_acquisition",
+                           F.when(eligible, F.col("__users")).alias("__e"),
+                           F.when(eligible, F.col("__kept")).alias("__r")).groupBy(
+        "acquired_via_nfc", "months_since_acquisition").agg(
+        F.sum("__e").alias("eligible_users"), F.sum("__r").alias("retained_users"))
     grid = staged.sparkSession.range(1).select(
         F.explode(F.array(F.lit(0).cast("long"), F.lit(1).cast("long"))).alias("acquired_via_nfc"),
-    ).select("acquired_via_nfc", F.explode(
-        F.array(*[F.lit(m).cast("long") for m in RETENTION_MILESTONES])).alias("months_since_acquisition"))
+    ).select("acquired_via_nfc", F.explode(milestones).alias("months_since_acquisition"))
     out = grid.join(counts, ["acquired_via_nfc", "months_since_acquisition"], "left")
     elig = F.coalesce("eligible_users", F.lit(0)).cast("long")
     ret = F.coalesce("retained_users", F.lit(0)).cast("long")
