@@ -69,10 +69,14 @@ def _ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def load_market_runs(spark: SparkSession, payloads: DataFrame, root: str) -> DataFrame:
     """Write the four raw tables under ``root`` from the landed payloads, skipping (run, feed)
-    pairs already recorded as loaded, quarantine rejected responses, and return the plan."""
+    pairs already recorded as loaded, quarantine rejected responses, and return the plan.
+    The four feeds write their own tables, so they load as concurrent jobs."""
+    from cairn.plans.builds import run_concurrently
+
     plan = ingestion_plan(payloads).checkpoint()
     done = _ledger(spark, root)
-    for feed in FEEDS_IN_ORDER:
+
+    def load(feed: str) -> None:
         table, ingest, classify = INGESTERS[feed]
         todo = plan.where((F.col("feed") == feed) & F.col("loaded")).select("run_at").join(
             done.where(F.col("feed") == feed).select("run_at"), "run_at", "left_anti")
@@ -82,8 +86,12 @@ def load_market_runs(spark: SparkSession, payloads: DataFrame, root: str) -> Dat
         (quarantine(classify(payloads)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("run_at").parquet(f"{root}/_quarantine/{feed}"))
         newly = plan.where(F.col("feed") == feed).join(todo, "run_at", "left_semi").select(
-            "run_at", "feed", "rows_loaded")
-        newly.write.mode("append").parquet(f"{root}/_loaded")
+            "run_at", "rows_loaded")
+        # recorded only after the feed's table write committed; each feed appends to its own
+        # folder, so concurrent feeds never share an output path
+        newly.write.mode("append").parquet(f"{root}/_loaded/feed={feed}")
+
+    run_concurrently({feed: (lambda feed=feed: load(feed)) for feed in FEEDS_IN_ORDER})
     return plan
 
 
