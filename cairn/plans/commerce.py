@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from cairn.functions.money import exact_cents, minor_to_major, net_minor_to_major
 from cairn.functions.time import instant, month_start
+from cairn.operators.cleaning import (
+    cast_columns, fill_defaults, filter_equals, filter_status, lowercase_columns, subscription_flag,
+)
 from cairn.operators.dedup import distinct_rows, latest_per_key
 from cairn.operators.running import running_totals
 
@@ -49,34 +52,29 @@ def charges_current(card_charges: DataFrame) -> DataFrame:
 
 # ---- staging ---------------------------------------------------------------------------------
 
-def _money_text(c: str) -> F.Column:
-    return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+MONEY_TEXT = ["total_price", "subtotal_price", "total_discounts", "total_tax"]
+STG_ORDERS_COLUMNS = [
+    "order_id", "order_number", "customer_id", "customer_email", "financial_status", "fulfillment_status",
+    "total_price", "subtotal_price", "total_discounts", "total_tax", "currency", "line_items_count",
+    "source_name", "referring_site", "shipping_country", "shipping_city", "order_created_at",
+    "order_updated_at", "order_processed_at", "_ingested_at",
+]
 
 
 def stg_orders(current: DataFrame) -> DataFrame:
     """Cleaned current orders: defaults, typed money and instants, lower-cased states, and
     only paid or refunded states."""
-    staged = current.select(
-        "order_id", "order_number", "customer_id",
-        F.coalesce("customer_email", F.lit("unknown")).alias("customer_email"),
-        F.lower("financial_status").alias("financial_status"),
-        F.lower("fulfillment_status").alias("fulfillment_status"),
-        _money_text("total_price").alias("total_price"),
-        _money_text("subtotal_price").alias("subtotal_price"),
-        _money_text("total_discounts").alias("total_discounts"),
-        _money_text("total_tax").alias("total_tax"),
-        "currency",
-        F.coalesce("line_items_count", F.lit(0)).cast("long").alias("line_items_count"),
-        F.coalesce("source_name", F.lit("unknown")).alias("source_name"),
-        "referring_site",
-        F.lower("shipping_address_country").alias("shipping_country"),
-        F.lower("shipping_address_city").alias("shipping_city"),
-        instant("created_at").alias("order_created_at"),
-        instant("updated_at").alias("order_updated_at"),
-        instant("processed_at").alias("order_processed_at"),
-        "_ingested_at",
-    )
-    return staged.where(F.col("financial_status").isin(ORDER_STATES_KEPT))
+    renamed = current.withColumnsRenamed({
+        "shipping_address_country": "shipping_country", "shipping_address_city": "shipping_city",
+        "created_at": "order_created_at", "updated_at": "order_updated_at", "processed_at": "order_processed_at",
+    })
+    typed = cast_columns(renamed, {**{c: "double" for c in MONEY_TEXT}, "line_items_count": "long",
+                                   "order_created_at": "timestamp", "order_updated_at": "timestamp",
+                                   "order_processed_at": "timestamp"})
+    filled = fill_defaults(typed, {"customer_email": "unknown", "source_name": "unknown", "line_items_count": 0,
+                                   **{c: 0.0 for c in MONEY_TEXT}})
+    lowered = lowercase_columns(filled, ["financial_status", "fulfillment_status", "shipping_country", "shipping_city"])
+    return filter_status(lowered, "financial_status", ORDER_STATES_KEPT).select(*STG_ORDERS_COLUMNS)
 
 
 def stg_charges(current: DataFrame) -> DataFrame:
@@ -88,15 +86,15 @@ def stg_charges(current: DataFrame) -> DataFrame:
         minor_to_major("amount_refunded").alias("amount_refunded_usd"),
         net_minor_to_major("amount", "amount_refunded").alias("net_amount_usd"),
         "currency",
-        F.lower("status").alias("charge_status"),
-        F.lower("payment_method_type").alias("payment_method_type"),
-        "card_brand", "card_last4",
-        F.col("subscription_id").isNotNull().alias("is_subscription"),
+        F.col("status").alias("charge_status"),
+        "payment_method_type", "card_brand", "card_last4",
+        subscription_flag().alias("is_subscription"),
         "subscription_id", "invoice_id", "failure_code", "failure_message",
         instant("created").alias("charge_created_at"),
         "_ingested_at",
     )
-    return staged.where(F.col("charge_status").isin(CHARGE_STATES_KEPT))
+    lowered = lowercase_columns(staged, ["charge_status", "payment_method_type"])
+    return filter_status(lowered, "charge_status", CHARGE_STATES_KEPT)
 
 
 # ---- ledger ----------------------------------------------------------------------------------
@@ -104,7 +102,7 @@ def stg_charges(current: DataFrame) -> DataFrame:
 def conform_orders(orders: DataFrame) -> DataFrame:
     """Paid orders as ledger rows."""
     line, source = ORDER_LINE
-    return orders.where(F.col("financial_status") == "paid").select(
+    return filter_equals(orders, {"financial_status": "paid"}).select(
         F.col("order_id").alias("transaction_id"), "customer_id",
         F.lit(line).alias("business_line"), F.lit(source).alias("revenue_source"),
         F.col("total_price").alias("gross_revenue"), F.col("total_discounts").alias("discounts"),
@@ -122,7 +120,7 @@ def conform_charges(charges: DataFrame) -> DataFrame:
     def tag(i: int) -> F.Column:
         return F.when(sub, F.lit(SUBSCRIPTION_LINE[i])).otherwise(F.lit(ONE_TIME_LINE[i]))
 
-    return charges.where(F.col("charge_status") == "succeeded").select(
+    return filter_equals(charges, {"charge_status": "succeeded"}).select(
         F.col("charge_id").alias("transaction_id"), "customer_id",
         tag(0).alias("business_line"), tag(1).alias("revenue_source"),
         F.col("net_amount_usd").alias("gross_revenue"), F.col("amount_refunded_usd").alias("discounts"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cairn.functions.bands import performance_category, risk_signal, sentiment_zone
 from cairn.functions.money import convert_currency
 from cairn.functions.time import epoch_to_date, instant, month_first_day, utc_date
+from cairn.operators.cleaning import filter_equals
 from cairn.operators.context import attach_context
 from cairn.operators.dedup import distinct_rows, top_row_per_key
 from cairn.operators.topk import top_k_per_group
@@ -109,13 +110,16 @@ def _performance_columns(rate: Column) -> list[Column]:
     ]
 
 
+def attach_rate(df: DataFrame, rates: DataFrame, currency: str = HOME_CURRENCY, as_column: str = "__rate") -> DataFrame:
+    """Pair every row with every rate row of one target currency (normally exactly one)."""
+    chosen = filter_equals(rates, {"target_currency": currency}).select(F.col("exchange_rate").alias(as_column))
+    return attach_context(df, chosen)
+
+
 def mart_asset_performance(markets: DataFrame, rates: DataFrame, as_of=None) -> DataFrame:
     """Every staged asset row priced in rand with every rand rate row of the rates given
     (normally one), and banded by its daily price change."""
-    rand = rates.where(F.col("target_currency") == HOME_CURRENCY).select(
-        F.col("exchange_rate").alias("__rate")
-    )
-    paired = attach_context(markets, rand)
+    paired = attach_rate(markets, rates)
     return paired.select(
         *[c for c in markets.columns if c != "ingestion_date"], *_performance_columns(F.col("__rate")),
         run_date(as_of).alias("ingestion_date"),

@@ -15,7 +15,8 @@ from cairn.functions.events import (
     parsed_properties, text_property, unified_user_id,
 )
 from cairn.functions.money import safe_percentage
-from cairn.functions.time import month_index, month_start, utc_date
+from cairn.functions.time import month_index, month_start, months_between_starts, utc_date
+from cairn.operators.cleaning import milestone_flags
 from cairn.operators.dedup import top_row_per_key
 from cairn.operators.topk import top_k_per_group
 
@@ -104,7 +105,7 @@ def _user_month_rows(profiles: DataFrame, user: str) -> DataFrame:
 
 
 def _retention_table(counts: DataFrame) -> DataFrame:
-    flags = [(F.col("months_since_acquisition") == m).alias(f"is_month_{m}") for m in RETENTION_MILESTONES]
+    flags = milestone_flags("months_since_acquisition", RETENTION_MILESTONES)
     return counts.select(
         "cohort_month", "acquisition_event", "acquired_via_nfc",
         F.col("months_since_acquisition").cast("long").alias("months_since_acquisition"),
@@ -133,6 +134,59 @@ def retention_from_profiles(profiles: DataFrame, user: str) -> DataFrame:
     return _retention_table(_with_cohort_size(retained))
 
 
+# ---- the same retention as separate steps joined together ------------------------------------
+# These are the model's steps one by one (first touch, tap flag, monthly activity, the cohort
+# join and the size join). ``fct_user_retention`` fuses them into one aggregation per user;
+# the step-wise form is kept as a readable statement of the model and as a cross-check.
+
+def first_seen(events: DataFrame, user: str = "unified_user_id", time: str = "timestamp") -> DataFrame:
+    return events.groupBy(user).agg(F.min(time).alias("first_seen_at")).withColumn(
+        "cohort_month", month_start("first_seen_at"))
+
+
+def first_touch_event(events: DataFrame, user: str = "unified_user_id", value: str = "event_name_clean") -> DataFrame:
+    return events.groupBy(user).agg(F.min_by(value, _first_event_order()).alias("acquisition_event"))
+
+
+def ever_flag(events: DataFrame, predicate: Column, user: str = "unified_user_id",
+              name: str = "acquired_via_nfc") -> DataFrame:
+    return events.groupBy(user).agg(F.max(F.when(predicate, 1).otherwise(0)).cast("long").alias(name))
+
+
+def monthly_activity(events: DataFrame, user: str = "unified_user_id", time: str = "timestamp") -> DataFrame:
+    return events.where(F.col(time).isNotNull()).groupBy(user, month_start(time).alias("activity_month")).agg(
+        F.count(F.lit(1)).alias("event_count"))
+
+
+def join_cohort_activity(first_touch: DataFrame, activity: DataFrame, user: str = "unified_user_id") -> DataFrame:
+    """Users with their active months on or after the cohort month, and the month offset."""
+    joined = first_touch.join(activity, user).where(F.col("activity_month") >= F.col("cohort_month"))
+    return joined.withColumn("months_since_acquisition", months_between_starts("activity_month", "cohort_month"))
+
+
+def cohort_size(first_touch: DataFrame, user: str = "unified_user_id") -> DataFrame:
+    return first_touch.groupBy(*SEGMENT).agg(F.count_distinct(user).alias("cohort_users"))
+
+
+def retained_users(cohort_activity: DataFrame, user: str = "unified_user_id") -> DataFrame:
+    return cohort_activity.groupBy(*SEGMENT, "months_since_acquisition").agg(
+        F.count_distinct(user).alias("retained_users"))
+
+
+def join_cohort_size(retained: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Segments are bounded by months x event names x 2, so both sides are small."""
+    return retained.join(sizes, SEGMENT)
+
+
+def retention_by_steps(staged: DataFrame) -> DataFrame:
+    users = staged_user_events(staged)
+    touch = (first_seen(users).join(first_touch_event(users), "unified_user_id")
+             .join(ever_flag(users, F.col("event_name_clean") == "nfc_tap"), "unified_user_id")
+             .where(F.col("cohort_month").isNotNull()))
+    activity = join_cohort_activity(touch, monthly_activity(users))
+    return _retention_table(join_cohort_size(retained_users(activity), cohort_size(touch)))
+
+
 def fct_user_retention(staged: DataFrame) -> DataFrame:
     """Monthly cohort retention by acquisition month, first event and card-tap flag."""
     return retention_from_profiles(user_profiles(staged, with_months=True), "unified_user_id")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cairn.operators.cleaning import stamp_ingestion
 from cairn.operators.dedup import top_row_per_key
 from cairn.sources.schemas import ASSET_FIELDS, SENTIMENT_PAYLOAD
 
@@ -94,9 +95,8 @@ def classify_market_payloads(payloads: DataFrame) -> DataFrame:
 def ingest_market_payloads(payloads: DataFrame) -> DataFrame:
     """One raw asset row per array element of each counted markets response."""
     counted = counted_responses(classify_market_payloads(payloads))
-    elements = counted.select(
-        F.col("run_at").alias("ingested_at"),
-        F.explode(F.try_variant_get("__v", "$", "array<variant>")).alias("__e"),
+    elements = stamp_ingestion(counted, F.col("run_at")).select(
+        "ingested_at", F.explode(F.try_variant_get("__v", "$", "array<variant>")).alias("__e"),
     )
     e = F.col("__e")
     return elements.select(
@@ -120,9 +120,8 @@ def classify_sentiment_payloads(payloads: DataFrame) -> DataFrame:
 def ingest_sentiment_payloads(payloads: DataFrame) -> DataFrame:
     """One raw sentiment row per element of ``data`` of each counted response."""
     counted = counted_responses(classify_sentiment_payloads(payloads))
-    elements = counted.select(
-        F.col("run_at").alias("ingested_at"),
-        F.explode(F.try_variant_get("__v", "$.data", "array<variant>")).alias("__e"),
+    elements = stamp_ingestion(counted, F.col("run_at")).select(
+        "ingested_at", F.explode(F.try_variant_get("__v", "$.data", "array<variant>")).alias("__e"),
     )
     fields = [f.name for f in SENTIMENT_PAYLOAD["data"].dataType.elementType.fields]
     e = F.col("__e")

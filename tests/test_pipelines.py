@@ -247,3 +247,9 @@ def test_dedup_is_idempotent(spark, data_root):
     raw = raw_table(spark, f"{data_root}/odd", "track_events")
     once = product.dedup_events(product.resolve_events(raw))
     assert _rows(product.dedup_events(once)) == _rows(once)
+
+
+def test_single_pass_retention_equals_stepwise_joins(spark, data_root):
+    raw = raw_table(spark, f"{data_root}/odd", "track_events")
+    staged = product.stg_events(raw)
+    assert _rows(product.fct_user_retention(staged)) == _rows(product.retention_by_steps(staged))
