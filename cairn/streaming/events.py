@@ -16,32 +16,35 @@ from cairn.functions.events import clean_event_name, unified_user_id
 from cairn.functions.time import hour_start
 from cairn.operators.dedup import top_row_per_key
 from cairn.plans.product import EVENT_KEY, STG_EVENTS_COLUMNS, dedup_events, extract_properties, resolve_events
-from cairn.streaming.partitions import overwrite_partitions, partitions_of, read_table, touched_values
+from cairn.streaming.partitions import BUCKET, key_bucket, overwrite_partitions, partitions_of, read_table, touched_values
 
 EVENT_DATE = "event_date"
+KEY_BUCKETS = 4  # hash buckets per event day; raise with the table size to keep partitions small
+STAGED_PARTITIONS = [EVENT_DATE, BUCKET]
 
 _STAGED_SCHEMA = T.StructType(
     [T.StructField(c, T.TimestampType() if c in ("timestamp", "_ingested_at")
                    else T.DoubleType() if c == "revenue" else T.StringType()) for c in STG_EVENTS_COLUMNS]
-    + [T.StructField(EVENT_DATE, T.DateType())]
+    + [T.StructField(EVENT_DATE, T.DateType()), T.StructField(BUCKET, T.IntegerType())]
 )
 
 
 # ---- incrementally staged events --------------------------------------------------------------
 
-def merge_staged_batch(spark: SparkSession, batch: DataFrame, target: str, state: str, batch_id: int) -> None:
+def merge_staged_batch(spark: SparkSession, batch: DataFrame, target: str, state: str, batch_id: int,
+                       buckets: int = KEY_BUCKETS) -> None:
     """Upsert one micro-batch of raw events into the staged table: per key the row with the
     smallest event_id wins, whether it arrived earlier or now."""
-    candidates = extract_properties(dedup_events(resolve_events(batch))).select(*STG_EVENTS_COLUMNS).withColumn(
-        EVENT_DATE, F.to_date("timestamp"))
+    candidates = extract_properties(dedup_events(resolve_events(batch))).select(*STG_EVENTS_COLUMNS).withColumns({
+        EVENT_DATE: F.to_date("timestamp"), BUCKET: key_bucket(["unified_user_id", "event_name_clean"], buckets)})
     candidates = candidates.persist()
     try:
-        days = touched_values(candidates, EVENT_DATE)
-        if not days:
+        touched = touched_values(candidates, STAGED_PARTITIONS)
+        if not touched:
             return
-        stored = partitions_of(read_table(spark, target, _STAGED_SCHEMA), EVENT_DATE, days)
+        stored = partitions_of(read_table(spark, target, _STAGED_SCHEMA), STAGED_PARTITIONS, touched)
         merged = top_row_per_key(stored.unionByName(candidates), EVENT_KEY, [F.col("event_id").asc()])
-        overwrite_partitions(spark, merged, target, EVENT_DATE, f"{state}/staging/batch={batch_id}",
+        overwrite_partitions(spark, merged, target, STAGED_PARTITIONS, f"{state}/staging/batch={batch_id}",
                              spread=("event_id",))
     finally:
         candidates.unpersist()

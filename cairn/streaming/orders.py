@@ -18,28 +18,34 @@ from pyspark.sql.streaming import StreamingQuery
 from cairn.functions.time import instant
 from cairn.operators.dedup import top_row_per_key
 from cairn.sources.schemas import SHOP_ORDERS
-from cairn.streaming.partitions import overwrite_partitions, partitions_of, read_table, touched_values
+from cairn.streaming.partitions import BUCKET, key_bucket, overwrite_partitions, partitions_of, read_table, touched_values
 
 CREATED_MONTH = "created_month"
-_STORED = T.StructType(SHOP_ORDERS.fields + [T.StructField(CREATED_MONTH, T.DateType())])
+ORDER_BUCKETS = 4  # hash buckets per creation month; raise with the table size
+STORED_PARTITIONS = [CREATED_MONTH, BUCKET]
+_STORED = T.StructType(SHOP_ORDERS.fields + [T.StructField(CREATED_MONTH, T.DateType()),
+                                             T.StructField(BUCKET, T.IntegerType())])
 _COLUMNS = SHOP_ORDERS.fieldNames()
 
 
-def merge_order_batch(spark: SparkSession, batch: DataFrame, target: str, state: str, batch_id: int) -> None:
-    versions = batch.select(*_COLUMNS).withColumn(
-        CREATED_MONTH, F.trunc(F.to_date(instant("created_at")), "month")).withColumn("__new", F.lit(1))
+def merge_order_batch(spark: SparkSession, batch: DataFrame, target: str, state: str, batch_id: int,
+                      buckets: int = ORDER_BUCKETS) -> None:
+    versions = batch.select(*_COLUMNS).withColumns({
+        CREATED_MONTH: F.trunc(F.to_date(instant("created_at")), "month"),
+        BUCKET: key_bucket(["order_id"], buckets), "__new": F.lit(1)})
     versions = versions.persist()
     try:
-        months = touched_values(versions, CREATED_MONTH)
-        if not months:
+        touched = touched_values(versions, STORED_PARTITIONS)
+        if not touched:
             return
-        stored = partitions_of(read_table(spark, target, _STORED), CREATED_MONTH, months).withColumn("__new", F.lit(0))
+        stored = partitions_of(read_table(spark, target, _STORED), STORED_PARTITIONS, touched).withColumn(
+            "__new", F.lit(0))
         merged = top_row_per_key(
             stored.unionByName(versions), ["order_id"],
             # newest instant wins; on an equal instant the stored row stays
             [instant("updated_at").desc_nulls_last(), F.col("__new").asc()],
         ).drop("__new")
-        overwrite_partitions(spark, merged, target, CREATED_MONTH, f"{state}/staging/batch={batch_id}",
+        overwrite_partitions(spark, merged, target, STORED_PARTITIONS, f"{state}/staging/batch={batch_id}",
                              spread=("order_id",))
         progress = versions.agg(F.max("_ingested_at").alias("last_applied_ingested_at")).select(
             F.lit(batch_id).cast("long").alias("batch_id"), "last_applied_ingested_at",

@@ -1,19 +1,30 @@
 """Partition-level upserts for micro-batch jobs, without a table format.
 
-A stored table is partitioned by a column that a record never leaves (an event date, an
-order's creation month). A micro-batch touches few partitions; only those are read, merged
-with the batch and rewritten with dynamic partition overwrite, so the cost of a batch grows
-with the partitions it touches, not with the table. The merged rows are first written to a
-staging folder named after the batch: the target is never read and overwritten by the same
-job, and replaying a batch rewrites the same partitions with the same rows.
+A stored table is partitioned by columns that a record never leaves: a time column (event
+date, creation month) and a hash bucket of the record key. A micro-batch touches few
+(time, bucket) partitions -- a late row touches one small bucket of an old day, not the whole
+day -- and only those are read, merged with the batch and rewritten with dynamic partition
+overwrite, so the cost of a batch grows with what it touches, not with the table. The merged
+rows are first written to a staging folder named after the batch: the target is never read
+and overwritten by the same job, and replaying a batch rewrites the same partitions with the
+same rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+BUCKET = "key_bucket"
+
+
+def key_bucket(keys: Sequence[str], buckets: int) -> Column:
+    """Stable hash bucket of a record key (NULL key parts hash like any value)."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
 
 def _missing(exc: Exception) -> bool:
     text = str(exc)
@@ -30,31 +41,36 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         raise
 
 
-def touched_values(df: DataFrame, column: str) -> list:
-    """Distinct partition values of a batch; bounded by the calendar span of one batch."""
-    return [r[0] for r in df.select(column).distinct().collect()]
+def _partition_key(columns: Sequence[str]) -> Column:
+    return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("<null>")) for c in columns])
+
+
+def touched_values(df: DataFrame, columns: str | Sequence[str]) -> list[str]:
+    """Keys of the partitions a batch touches; bounded by the time span of one batch times
+    the bucket count."""
+    cols = [columns] if isinstance(columns, str) else list(columns)
+    return [r[0] for r in df.select(_partition_key(cols)).distinct().collect()]
 
 
-def partitions_of(stored: DataFrame, column: str, values: list) -> DataFrame:
-    """Rows of the stored partitions listed in ``values`` (pruned at the scan)."""
-    present = [v for v in values if v is not None]
-    cond = F.col(column).isin(present) if present else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | F.col(column).isNull()
-    return stored.where(cond)
+def partitions_of(stored: DataFrame, columns: str | Sequence[str], keys: list[str]) -> DataFrame:
+    """Rows of the stored partitions listed in ``keys``; the predicate uses partition columns
+    only, so Spark prunes the other partitions before reading any file."""
+    cols = [columns] if isinstance(columns, str) else list(columns)
+    return stored.where(_partition_key(cols).isin(keys) if keys else F.lit(False))
 
 
-def overwrite_partitions(spark: SparkSession, merged: DataFrame, target: str, column: str, staging: str,
-                         spread: tuple[str, ...] = ()) -> None:
+def overwrite_partitions(spark: SparkSession, merged: DataFrame, target: str, columns: str | Sequence[str],
+                         staging: str, spread: tuple[str, ...] = ()) -> None:
     """Replace the partitions present in ``merged`` with its rows.
 
-    Rows are range-partitioned on the partition column (plus ``spread`` columns that split a
-    large partition value across tasks), so each task writes a contiguous run of partitions
-    and each partition gets few files, however many partitions a batch touches.
+    Rows are range-partitioned on the partition columns (plus ``spread`` columns that split a
+    large partition across tasks), so each task writes a contiguous run of partitions and each
+    partition gets few files, however many partitions a batch touches.
     """
+    cols = [columns] if isinstance(columns, str) else list(columns)
     merged.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = staged.repartitionByRange(n, column, *spread)
+    ranged = staged.repartitionByRange(n, *cols, *spread)
     (ranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(target))
+     .partitionBy(*cols).parquet(target))

@@ -113,7 +113,8 @@ def test_ingestion_plan_stops_at_first_missing_feed_and_restarts_cleanly(spark,
 # ---- streams and restarts --------------------------------------------------------------------
 
 def _land(spark, df, folder):
-    (df.withColumn("load_date", F.to_date("_ingested_at")).repartition("load_date")
+    # one landed file per load month
+    (df.withColumn("load_date", F.trunc(F.to_date("_ingested_at"), "month")).repartition("load_date")
      .write.partitionBy("load_date").parquet(folder))
 
 
@@ -133,12 +134,12 @@ def test_incremental_staging_survives_a_stop_and_equals_batch_staging(spark, dat
     early = raw.where(F.col("_ingested_at") < F.lit("2024-01-01").cast("timestamp"))
     late = raw.where(F.col("_ingested_at") >= F.lit("2024-01-01").cast("timestamp"))
     _land(spark, early, f"{scratch}/landing/part=1")
-    q = event_streams.stage_events_stream(spark, _stream(spark, f"{scratch}/landing", TRACK_EVENTS, 50),
+    q = event_streams.stage_events_stream(spark, _stream(spark, f"{scratch}/landing", TRACK_EVENTS, 4),
                                           f"{scratch}/staged", f"{scratch}/state")
     q.awaitTermination()
     # the job stops here; more loads land, and a new run resumes from the checkpoint
     _land(spark, late, f"{scratch}/landing/part=2")
-    q = event_streams.stage_events_stream(spark, _stream(spark, f"{scratch}/landing", TRACK_EVENTS, 50),
+    q = event_streams.stage_events_stream(spark, _stream(spark, f"{scratch}/landing", TRACK_EVENTS, 4),
                                           f"{scratch}/staged", f"{scratch}/state")
     q.awaitTermination()
     assert _rows(event_streams.read_staged_events(spark, f"{scratch}/staged")) == _rows(product.stg_events(raw))
@@ -147,7 +148,7 @@ def test_incremental_staging_survives_a_stop_and_equals_batch_staging(spark, dat
 def test_order_merge_equals_current_state_whatever_the_batches(spark, data_root, scratch):
     raw = raw_table(spark, f"{data_root}/odd", "shop_orders")
     _land(spark, raw, f"{scratch}/landing")
-    for files in (7, 1000):
+    for files in (5, 1000):
         q = order_streams.merge_order_stream(spark, _stream(spark, f"{scratch}/landing", SHOP_ORDERS, files),
                                              f"{scratch}/orders_{files}", f"{scratch}/state_{files}")
         q.awaitTermination()
