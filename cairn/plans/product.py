@@ -27,10 +27,6 @@ STG_EVENTS_COLUMNS = [
 ]
 EVENT_KEY = ["unified_user_id", "event_name_clean", "timestamp"]
 RETENTION_MILESTONES = (1, 3, 6)
-RETENTION_COLUMNS = [
-    "cohort_month", "acquisition_event", "acquired_via_nfc", "months_since_acquisition",
-    "cohort_users", "retained_users", "retention_rate_pct", "is_month_1", "is_month_3", "is_month_6",
-]
 
 
 # ---- staging ---------------------------------------------------------------------------------
