@@ -44,8 +44,7 @@ def merge_staged_batch(spark: SparkSession, batch: DataFrame, target: str, state
             return
         stored = partitions_of(read_table(spark, target, _STAGED_SCHEMA), STAGED_PARTITIONS, touched)
         merged = top_row_per_key(stored.unionByName(candidates), EVENT_KEY, [F.col("event_id").asc()])
-        overwrite_partitions(spark, merged, target, STAGED_PARTITIONS, f"{state}/staging/batch={batch_id}",
-                             spread=("event_id",))
+        overwrite_partitions(spark, merged, target, STAGED_PARTITIONS, f"{state}/staging/batch={batch_id}")
     finally:
         candidates.unpersist()
 

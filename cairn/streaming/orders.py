@@ -45,8 +45,7 @@ def merge_order_batch(spark: SparkSession, batch: DataFrame, target: str, state:
             # newest instant wins; on an equal instant the stored row stays
             [instant("updated_at").desc_nulls_last(), F.col("__new").asc()],
         ).drop("__new")
-        overwrite_partitions(spark, merged, target, STORED_PARTITIONS, f"{state}/staging/batch={batch_id}",
-                             spread=("order_id",))
+        overwrite_partitions(spark, merged, target, STORED_PARTITIONS, f"{state}/staging/batch={batch_id}")
         progress = versions.agg(F.max("_ingested_at").alias("last_applied_ingested_at")).select(
             F.lit(batch_id).cast("long").alias("batch_id"), "last_applied_ingested_at",
             F.current_timestamp().alias("committed_at"))

@@ -60,17 +60,16 @@ def partitions_of(stored: DataFrame, columns: str | Sequence[str], keys: list[st
 
 
 def overwrite_partitions(spark: SparkSession, merged: DataFrame, target: str, columns: str | Sequence[str],
-                         staging: str, spread: tuple[str, ...] = ()) -> None:
+                         staging: str) -> None:
     """Replace the partitions present in ``merged`` with its rows.
 
-    Rows are range-partitioned on the partition columns (plus ``spread`` columns that split a
-    large partition across tasks), so each task writes a contiguous run of partitions and each
-    partition gets few files, however many partitions a batch touches.
+    Rows are hash-partitioned on the partition columns, so each partition is written by one
+    task as one file however many partitions a batch touches; the key buckets keep a single
+    partition small enough for one task.
     """
     cols = [columns] if isinstance(columns, str) else list(columns)
     merged.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = staged.repartitionByRange(n, *cols, *spread)
-    (ranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (staged.repartition(n, *cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(target))
