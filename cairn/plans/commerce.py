@@ -266,3 +266,18 @@ def order_status_transitions(shop_orders: DataFrame) -> DataFrame:
     moves = versions.withColumn("from_status", F.lag("to_status").over(by_order))
     return moves.groupBy("from_status", "to_status").agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("order_id").alias("orders"))
+
+
+# ---- added analyses --------------------------------------------------------------------------
+
+def revenue_daily_by_line(ledger: DataFrame) -> DataFrame:
+    """Daily transactions and net revenue per business line with the line's running total.
+    The window runs over the (days x lines) aggregate, never over ledger rows."""
+    daily = ledger.groupBy(F.to_date("transaction_at").alias("day"), "business_line").agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum(exact_cents("net_revenue")).alias("__net"))
+    to_date = Window.partitionBy("business_line").orderBy(F.col("day").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, 0)
+    return daily.select(
+        "day", "business_line", "transactions", F.col("__net").cast("double").alias("net_revenue"),
+        F.sum("__net").over(to_date).cast("double").alias("cumulative_net_revenue"),
+    )

@@ -406,3 +406,19 @@ def daily_refresh(spark, data_dir, root: str | None = None, as_of=None):
     for table in MARKET_TABLES:
         raw[table] = raw[table].unionByName(ingestion.read_raw(spark, f"{root}/landed", table))
     return builds.quality_gate(spark, raw, root, as_of)
+
+
+# ---- added analyses --------------------------------------------------------------------------
+
+def market_concentration_by_run(spark, data_dir):
+    (a,) = _raw(spark, data_dir, "asset_quotes")
+    return market.market_concentration_by_run(a)
+
+
+def sentiment_next_day_move(spark, data_dir):
+    s, g = _raw(spark, data_dir, "sentiment_readings", "global_snapshots")
+    return market.sentiment_next_day_move(s, g)
+
+
+def revenue_daily_by_line(spark, data_dir):
+    return commerce.revenue_daily_by_line(_ledger(spark, data_dir))

@@ -489,3 +489,39 @@ def fx_rate_staleness_report(fx_quotes: DataFrame) -> DataFrame:
     return per_run.select(
         "ingested_at", run_day.alias("run_date"), "rate_date", lag.alias("lag_days"), (lag > 0).alias("stale")
     )
+
+
+# ---- added analyses --------------------------------------------------------------------------
+
+def market_concentration_by_run(asset_quotes: DataFrame, top: int = 10) -> DataFrame:
+    """How concentrated each run's listed market cap is: the share held by the ``top``
+    largest assets and the Herfindahl index (sum of squared shares, 0..10,000)."""
+    rows = distinct_rows(asset_quotes.select("ingested_at", "id", "market_cap")).where(
+        F.col("market_cap").isNotNull() & ~F.isnan("market_cap"))
+    ranked = top_k_per_group(rows, ["ingested_at"], [F.col("market_cap").desc(), F.col("id").asc()], top)
+    top_caps = ranked.groupBy("ingested_at").agg(F.sum("market_cap").alias("__top"))
+    totals = rows.groupBy("ingested_at").agg(
+        F.count(F.lit(1)).alias("assets"), F.sum("market_cap").alias("total_market_cap_usd"),
+        F.sum(F.col("market_cap") * F.col("market_cap")).alias("__squares"))
+    joined = totals.join(top_caps, "ingested_at")
+    return joined.select(
+        "ingested_at", "assets", "total_market_cap_usd",
+        F.try_divide(F.col("__top") * 100.0, F.col("total_market_cap_usd")).alias(f"top{top}_share_pct"),
+        F.try_divide(F.col("__squares") * 10000.0, F.col("total_market_cap_usd") * F.col("total_market_cap_usd")).alias("hhi"),
+    )
+
+
+def sentiment_next_day_move(sentiment_readings: DataFrame, global_snapshots: DataFrame) -> DataFrame:
+    """Each settled sentiment day beside the day's closing total market cap and the move to
+    the next day's close, to see whether fear or greed precedes market moves."""
+    days = sentiment_daily_series(sentiment_readings)
+    closes = market_dominance_daily(global_snapshots).select("run_day", "close_total_market_cap_usd")
+    following = closes.select(F.date_sub("run_day", 1).alias("run_day"),
+                              F.col("close_total_market_cap_usd").alias("__next"))
+    joined = (days.join(closes, days["sentiment_date"] == closes["run_day"], "left").drop("run_day")
+              .join(following, days["sentiment_date"] == following["run_day"], "left"))
+    return joined.select(
+        "sentiment_date", "fear_greed_value", sentiment_zone("fear_greed_value").alias("sentiment_zone"),
+        "close_total_market_cap_usd",
+        (F.try_divide(F.col("__next"), F.col("close_total_market_cap_usd")) * 100.0 - 100.0).alias("next_day_change_pct"),
+    )
