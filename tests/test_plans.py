@@ -21,10 +21,10 @@ PLANNED = [
 ]
 
 
-def plan_of(df) -> str:
+def plan_of(df, mode: str = "simple") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain()
+        df.explain(mode)
     return out.getvalue()
 
 
@@ -48,7 +48,7 @@ def test_pruning_and_pushdown_reach_the_scan(spark, data_root):
     retention = plan_of(jobs.fct_user_retention(spark, f"{data_root}/sf0.001"))
     scans = [line for line in retention.splitlines() if "FileScan parquet" in line]
     assert scans and all("properties" not in s.split("ReadSchema")[1] for s in scans)
-    mart = plan_of(jobs.mart_asset_performance(spark, f"{data_root}/sf0.001"))
+    mart = plan_of(jobs.mart_asset_performance(spark, f"{data_root}/sf0.001"), "formatted")
     assert "EqualTo(target_currency,ZAR)" in mart
-    top = plan_of(jobs.top_assets_by_market_cap(spark, f"{data_root}/sf0.001"))
+    top = plan_of(jobs.top_assets_by_market_cap(spark, f"{data_root}/sf0.001"), "formatted")
     assert "IsNotNull(market_cap)" in top
