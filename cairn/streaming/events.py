@@ -79,16 +79,15 @@ _PROGRESS_SCHEMA = T.StructType([
 COUNT_COLUMNS = ["window_start", "event_name_clean", "events", "users"]
 
 
-def hourly_counting_input(events: DataFrame, copy_horizon: str = "1 hour") -> DataFrame:
-    """Timed events with their hour, clean name and actor, late rows dropped by the lateness
-    rule, and exact redeliveries of one event_id dropped by the stream's own deduplication
-    (its state expires ``copy_horizon`` after the load time)."""
+def hourly_counting_input(events: DataFrame) -> DataFrame:
+    """Timed events with their hour, clean name and actor; rows loaded too late for their hour
+    are dropped by the lateness rule, a deterministic filter that does not depend on the
+    order in which loads arrive."""
     timed = events.where(F.col("timestamp").isNotNull()).select(
         "event_id", "_ingested_at", hour_start("timestamp").alias("window_start"),
         clean_event_name("event_name").alias("event_name_clean"), unified_user_id().alias("who"),
     )
-    on_time = timed.where(F.col("_ingested_at") <= F.col("window_start") + F.expr(f"INTERVAL {LATENESS}"))
-    return on_time.withWatermark("_ingested_at", copy_horizon).dropDuplicatesWithinWatermark(["event_id"])
+    return timed.where(F.col("_ingested_at") <= F.col("window_start") + F.expr(f"INTERVAL {LATENESS}"))
 
 
 def _window_counts(contributions: DataFrame) -> DataFrame:
@@ -108,8 +107,12 @@ def _closes(lo, hi) -> "F.Column":
 
 def count_hourly_batch(spark: SparkSession, batch: DataFrame, state: str, batch_id: int) -> None:
     """Record one micro-batch's contribution per (hour, name, actor) under its batch id, then
-    emit the hours that closed with this batch: those whose lateness deadline passed."""
-    batch = batch.persist()
+    emit the hours that closed with this batch: those whose lateness deadline passed.
+
+    Rows with one event_id are exact copies, so they share their load time and arrive in the
+    same landed load, hence the same micro-batch: dropping repeated ids within the batch counts
+    each event once, whatever the order of batches."""
+    batch = batch.dropDuplicates(["event_id"]).persist()
     try:
         contrib = batch.groupBy("window_start", "event_name_clean", "who").agg(
             F.count(F.lit(1)).alias("events")).withColumn(

@@ -254,3 +254,23 @@ def test_single_pass_retention_equals_stepwise_joins(spark, data_root):
     raw = raw_table(spark, f"{data_root}/odd", "track_events")
     staged = product.stg_events(raw)
     assert _rows(product.fct_user_retention(staged)) == _rows(product.retention_by_steps(staged))
+
+
+def test_hourly_counts_do_not_depend_on_load_order(spark, data_root, scratch):
+    raw = raw_table(spark, f"{data_root}/odd", "track_events")
+    cut = F.lit("2024-01-01").cast("timestamp")
+    # later loads land and are counted first; earlier loads arrive afterwards
+    _land(spark, raw.where(F.col("_ingested_at") >= cut), f"{scratch}/landing/part=1")
+    event_streams.hourly_counts_stream(spark, _stream(spark, f"{scratch}/landing", TRACK_EVENTS, 6),
+                                       f"{scratch}/state").awaitTermination()
+    _land(spark, raw.where(F.col("_ingested_at") < cut), f"{scratch}/landing/part=2")
+    event_streams.hourly_counts_stream(spark, _stream(spark, f"{scratch}/landing", TRACK_EVENTS, 6),
+                                       f"{scratch}/state").awaitTermination()
+    got = event_streams.finalize_hourly_counts(spark, f"{scratch}/state")
+    hour = F.date_trunc("hour", "timestamp")
+    want = (raw.dropDuplicates(["event_id"]).where(F.col("timestamp").isNotNull())
+            .where(F.col("_ingested_at") <= hour + F.expr("INTERVAL 25 HOURS"))
+            .groupBy(hour.alias("window_start"), product.clean_event_name("event_name").alias("event_name_clean"))
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.count_distinct(F.coalesce("user_id", "anonymous_id")).alias("users")))
+    assert _rows(got) == _rows(want)
