@@ -9,6 +9,7 @@ a fresh folder of the shared state root before returning their report.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cairn.operators.dedup import latest_load
 from cairn.plans import builds, commerce, identity, ingestion, market, product
@@ -218,8 +219,6 @@ def replace_raw_tables(spark, data_dir, root: str | None = None):
     root = root or new_run_folder(spark, "raw_tables")
     for name, df in zip(MARKET_TABLES, tables):
         replace_table(df, root, name)
-    from pyspark.sql import functions as F
-
     parts = [read_published(spark, root, n).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(n).alias("table"), "rows") for n in MARKET_TABLES]
     out = parts[0]
@@ -289,9 +288,15 @@ def late_event_report(spark, data_dir):
     return product.late_event_report(e)
 
 
-def quarantine_invalid_events(spark, data_dir):
+def quarantine_invalid_events(spark, data_dir, root: str | None = None):
+    """Set invalid raw events aside: all raw columns plus the reason go to a quarantine table
+    under ``root`` with a per-reason count report; returns (event_id, reason) of the table."""
     (e,) = _raw(spark, data_dir, "track_events")
-    return product.quarantine_events(e).select("event_id", "reason")
+    root = root or new_run_folder(spark, "event_quarantine")
+    replace_table(product.quarantine_events(e), root, "quarantined_events")
+    kept = read_published(spark, root, "quarantined_events")
+    replace_table(kept.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")), root, "quarantine_report")
+    return kept.select("event_id", "reason")
 
 
 def check_not_null_unified_user(spark, data_dir):
@@ -321,13 +326,15 @@ def _ledger(spark, data_dir):
 
 
 def fct_revenue_by_channel(spark, data_dir, root: str | None = None):
-    """The ledger, written partitioned by revenue month under ``root`` and read back newest
-    first."""
+    """The ledger, written partitioned by revenue month under ``root``, checked (colliding
+    transaction ids fail the unique check, and a failing ledger is not published), and read
+    back from the written version newest first."""
     root = root or new_run_folder(spark, "revenue_ledger")
-    ledger = _ledger(spark, data_dir)
-    replace_table(ledger, root, "fct_revenue_by_channel", partition_by=["revenue_month"])
-    stored = read_published(spark, root, "fct_revenue_by_channel").select(*commerce.LEDGER_COLUMNS)
-    return commerce.sort_ledger(stored)
+    build = builds.Build(spark, root)
+    written = build.write({"fct_revenue_by_channel": _ledger(spark, data_dir)},
+                          partition_by={"fct_revenue_by_channel": ["revenue_month"]})
+    build.gate(["fct_revenue_by_channel"])
+    return commerce.sort_ledger(written["fct_revenue_by_channel"])
 
 
 def check_unique_transactions(spark, data_dir):

@@ -274,3 +274,24 @@ def test_hourly_counts_do_not_depend_on_load_order(spark, data_root, scratch):
             .agg(F.count(F.lit(1)).alias("events"),
                  F.count_distinct(F.coalesce("user_id", "anonymous_id")).alias("users")))
     assert _rows(got) == _rows(want)
+
+
+def test_colliding_ledger_ids_fail_the_check_and_block_publishing(spark, scratch):
+    from cairn.plans.builds import Build
+
+    # made-up ledger rows: an order and a charge that share one transaction id
+    rows = [(dt.datetime(2024, 1, 1), "tx-1", "c1", "ecommerce", "shopify", 10.0, 0.0, 10.0, "za", "web",
+             dt.datetime(2024, 1, 5), 10.0, 10.0),
+            (dt.datetime(2024, 1, 1), "tx-1", "c2", "saas", "stripe_subscription", 5.0, 0.0, 5.0, None,
+             "subscription", dt.datetime(2024, 1, 6), 5.0, 15.0)]
+    schema = ("revenue_month timestamp, transaction_id string, customer_id string, business_line string, "
+              "revenue_source string, gross_revenue double, discounts double, net_revenue double, country string, "
+              "acquisition_channel string, transaction_at timestamp, cumulative_revenue_by_line double, "
+              "cumulative_total_revenue double")
+    build = Build(spark, scratch)
+    build.write({"fct_revenue_by_channel": spark.createDataFrame(rows, schema)},
+                partition_by={"fct_revenue_by_channel": ["revenue_month"]})
+    report = {(r.column_name, r.check): (r.failures, r.passed) for r in build.gate(["fct_revenue_by_channel"]).collect()}
+    assert report[("transaction_id", "unique")] == (1, False)
+    assert current_version(spark, scratch, "fct_revenue_by_channel") is None
+    assert current_version(spark, scratch, "quality_report") is not None
