@@ -67,6 +67,25 @@ def _ledger(spark: SparkSession, root: str) -> DataFrame:
         raise
 
 
+def load_feed(spark: SparkSession, payloads: DataFrame, feed: str, root: str,
+              runs: DataFrame | None = None) -> DataFrame:
+    """Append one feed's rows (of the given runs, default all) to its raw table under
+    ``root`` and quarantine its rejected responses; returns the rows as stored.
+
+    "Append" is a dynamic partition overwrite keyed by the run, so loading a run again
+    replaces its own rows instead of adding a second copy.
+    """
+    table, ingest, classify = INGESTERS[feed]
+    rows = ingest(payloads)
+    if runs is not None:
+        rows = rows.join(runs.withColumnRenamed("run_at", "ingested_at"), "ingested_at", "left_semi")
+    (rows.select(*RAW_TABLES[table].fieldNames()).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("ingested_at").parquet(f"{root}/{table}"))
+    (quarantine(classify(payloads)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("run_at").parquet(f"{root}/_quarantine/{feed}"))
+    return read_raw(spark, root, table)
+
+
 def load_market_runs(spark: SparkSession, payloads: DataFrame, root: str) -> DataFrame:
     """Write the four raw tables under ``root`` from the landed payloads, skipping (run, feed)
     pairs already recorded as loaded, quarantine rejected responses, and return the plan.
@@ -77,14 +96,9 @@ def load_market_runs(spark: SparkSession, payloads: DataFrame, root: str) -> Dat
     done = _ledger(spark, root)
 
     def load(feed: str) -> None:
-        table, ingest, classify = INGESTERS[feed]
         todo = plan.where((F.col("feed") == feed) & F.col("loaded")).select("run_at").join(
             done.where(F.col("feed") == feed).select("run_at"), "run_at", "left_anti")
-        rows = ingest(payloads).join(todo.withColumnRenamed("run_at", "ingested_at"), "ingested_at", "left_semi")
-        (rows.select(*RAW_TABLES[table].fieldNames()).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("ingested_at").parquet(f"{root}/{table}"))
-        (quarantine(classify(payloads)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("run_at").parquet(f"{root}/_quarantine/{feed}"))
+        load_feed(spark, payloads, feed, root, todo)
         newly = plan.where(F.col("feed") == feed).join(todo, "run_at", "left_semi").select(
             "run_at", "rows_loaded")
         # recorded only after the feed's table write committed; each feed appends to its own

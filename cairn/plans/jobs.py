@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from cairn.operators.dedup import latest_load
 from cairn.plans import builds, commerce, identity, ingestion, market, product
 from cairn.session import configure, new_run_folder
-from cairn.sources import payloads as payload_ingest
 from cairn.sources.sinks import read_published, replace_table
 from cairn.sources.tables import raw_table
 
@@ -184,24 +183,27 @@ def fx_rate_staleness_report(spark, data_dir):
 
 # ---- landed payloads -------------------------------------------------------------------------
 
-def ingest_market_payloads(spark, data_dir):
+def _ingest(spark, data_dir, feed: str, root: str | None):
     (p,) = _raw(spark, data_dir, "feed_payloads")
-    return payload_ingest.ingest_market_payloads(p)
+    root = root or new_run_folder(spark, f"ingest_{feed}")
+    return ingestion.load_feed(spark, p, feed, root)
 
 
-def ingest_sentiment_payloads(spark, data_dir):
-    (p,) = _raw(spark, data_dir, "feed_payloads")
-    return payload_ingest.ingest_sentiment_payloads(p)
+def ingest_market_payloads(spark, data_dir, root: str | None = None):
+    """Flatten landed market responses and append them to the raw asset table under ``root``."""
+    return _ingest(spark, data_dir, "markets", root)
 
 
-def ingest_fx_payloads(spark, data_dir):
-    (p,) = _raw(spark, data_dir, "feed_payloads")
-    return payload_ingest.ingest_fx_payloads(p)
+def ingest_sentiment_payloads(spark, data_dir, root: str | None = None):
+    return _ingest(spark, data_dir, "sentiment", root)
 
 
-def ingest_global_payloads(spark, data_dir):
-    (p,) = _raw(spark, data_dir, "feed_payloads")
-    return payload_ingest.ingest_global_payloads(p)
+def ingest_fx_payloads(spark, data_dir, root: str | None = None):
+    return _ingest(spark, data_dir, "fx", root)
+
+
+def ingest_global_payloads(spark, data_dir, root: str | None = None):
+    return _ingest(spark, data_dir, "global", root)
 
 
 def daily_market_ingestion(spark, data_dir, root: str | None = None):
