@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cairn.operators.dedup import latest_load
 from cairn.plans import commerce, market, product
 from cairn.plans.checks import COMMERCE_CHECKED_MODELS, MODEL_RULES, quality_report
-from cairn.sources.sinks import publish_many, write_version
+from cairn.sources.sinks import publish_many, publish_view, write_version
 
 REPORT = "quality_report"
 
@@ -61,8 +61,12 @@ class Build:
         version, path, rows = write_version(report, self.root, REPORT)
         kept = self.spark.read.parquet(path)
         failing = {r["model"] for r in kept.where(~F.col("passed")).select("model").distinct().collect()}
+        passing = {name: ver for name, ver in self.versions.items() if name not in failing}
         publish_many(self.spark, self.root, [(REPORT, version, path, rows)] + [
-            (name, v, p, n) for name, (v, p, n) in self.versions.items() if name not in failing])
+            (name, v, p, n) for name, (v, p, n) in passing.items()])
+        # later models and SQL readers of this session see the published versions by name
+        for name in passing:
+            publish_view(self.tables[name], name)
         return kept
 
 
