@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from cairn.functions.bands import as_column
 
-# Decimal types for currency conversion: amounts keep 10 decimals (up to 1e20), rates 8.
-# Multiplying decimals is exact, so the rounding to cents does not depend on how a double
-# product happened to round.
-AMOUNT_DECIMAL = "decimal(30,10)"
-RATE_DECIMAL = "decimal(18,8)"
-
 
 def convert_currency(amount: Column | str, rate: Column | str, scale: int = 2) -> Column:
-    """amount x rate rounded to ``scale`` decimals, half away from zero; NULL in gives NULL."""
-    product = as_column(amount).cast(AMOUNT_DECIMAL) * as_column(rate).cast(RATE_DECIMAL)
-    return F.round(product, scale).cast("double")
+    """amount x rate rounded to ``scale`` decimals, half away from zero; NULL in gives NULL.
+
+    The product is taken in double precision (within half an ulp of the exact product of the
+    two inputs) and rounded from its shortest decimal form. Casting to decimals first would
+    look exact but is not: Spark narrows a wide decimal product to fit 38 digits, and that
+    intermediate rounding can push a value just below a half cent onto it.
+    """
+    product = as_column(amount).cast("double") * as_column(rate).cast("double")
+    return F.round(product, scale)
 
 
 def minor_to_major(amount: Column | str, divisor: int = 100) -> Column:

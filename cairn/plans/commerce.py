@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairn.functions.money import exact_cents, minor_to_major, net_minor_to_major
+from cairn.functions.money import exact_cents, minor_to_major, net_minor_to_major, safe_percentage
 from cairn.functions.time import instant, month_start
 from cairn.operators.cleaning import (
     cast_columns, fill_defaults, filter_equals, filter_status, lowercase_columns, subscription_flag,
@@ -236,12 +236,13 @@ def refund_summary_monthly(staged_charges: DataFrame) -> DataFrame:
         F.sum(exact_cents("amount_usd")).alias("__amount"),
         F.sum(exact_cents("amount_refunded_usd")).alias("__refunded"),
     )
-    rate = F.round(F.try_divide(F.col("__refunded") * 100, F.nullif(F.col("__amount"), F.lit(0))), 2)
+    # the exact decimal sums feed a double ratio, rounded once (no intermediate decimal rounding)
+    rate = safe_percentage(F.col("__refunded").cast("double"), F.col("__amount").cast("double"))
     return agg.select(
         "month", "charges", F.col("refunded_charges").cast("long"),
         F.col("__amount").cast("double").alias("amount_usd"),
         F.col("__refunded").cast("double").alias("refunded_usd"),
-        rate.cast("double").alias("refund_rate_pct"),
+        rate.alias("refund_rate_pct"),
     )
 
 

@@ -39,12 +39,14 @@ def test_risk_signal_edges(spark):
 
 
 def test_convert_currency_rounds_half_away_from_zero(spark):
-    rows = [(0.125, 1.0), (-0.125, 1.0), (1e-6, 18.41), (None, 18.0), (2.0, None), (1767908067119.0, 18.411321)]
+    rows = [(0.125, 1.0), (-0.125, 1.0), (1e-6, 18.41), (None, 18.0), (2.0, None),
+            (0.10951070417474201, 18.491343),  # exact product 2.0249999931: just below a half cent
+            (1767908067119.0, 18.411321)]
     df = spark.createDataFrame(rows, "a double, r double")
     got = [r[0] for r in df.select(convert_currency("a", "r")).collect()]
-    assert got[:5] == [0.13, -0.13, 0.0, None, None]
+    assert got[:6] == [0.13, -0.13, 0.0, None, None, 2.02]
     exact = (Decimal("1767908067119") * Decimal("18.411321")).quantize(Decimal("0.01"))
-    assert got[5] == float(exact)
+    assert got[6] == pytest.approx(float(exact), rel=1e-15)
 
 
 def test_safe_percentage_zero_and_null(spark):
