@@ -295,3 +295,17 @@ def test_colliding_ledger_ids_fail_the_check_and_block_publishing(spark, scratch
     assert report[("transaction_id", "unique")] == (1, False)
     assert current_version(spark, scratch, "fct_revenue_by_channel") is None
     assert current_version(spark, scratch, "quality_report") is not None
+
+
+@pytest.mark.parametrize("name", ["fct_user_retention", "fct_revenue_by_channel", "stg_events", "event_funnel_monthly"])
+def test_results_do_not_depend_on_partitioning(spark, data_root, name):
+    data = f"{data_root}/odd"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = _rows(getattr(jobs, name)(spark, data))
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = _rows(getattr(jobs, name)(spark, data))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many
