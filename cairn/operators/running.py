@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from cairn.session import ensure_checkpoint_dir
 
 _SLICE = "__slice"
+# Offsets tables up to this many rows are broadcast; larger ones (a grouping with many
+# values) are joined by a shuffle on the slice and group instead.
+MAX_BROADCAST_OFFSETS = 1_000_000
 
 
 def _plus(local: Column, offset: Column) -> Column:
@@ -63,8 +66,9 @@ def running_totals(
         totals = sliced.groupBy(_SLICE, *groups).agg(F.sum("__v").alias("__slice_sum"))
         before = Window.partitionBy(*groups).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
         offsets = totals.select(_SLICE, *groups, F.sum("__slice_sum").over(before).alias("__offset"))
-        # slices x groups rows: bounded by the slice count we chose, never by the data.
-        out = out.join(F.broadcast(offsets), [_SLICE, *groups], "left")
+        # slices x groups rows: the slice count is ours; the group count is checked here
+        small = offsets.count() <= MAX_BROADCAST_OFFSETS
+        out = out.join(F.broadcast(offsets) if small else offsets, [_SLICE, *groups], "left")
         local = F.sum("__v").over(
             Window.partitionBy(_SLICE, *groups).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
         )
