@@ -407,14 +407,24 @@ def quality_gate(spark, data_dir, root: str | None = None, as_of=None):
 
 def daily_refresh(spark, data_dir, root: str | None = None, as_of=None):
     """Ingest the landed responses into the raw market tables, rebuild both families on the
-    combined raw data, check everything and publish what passes; returns the check report."""
+    combined raw data, check everything and publish what passes; returns the check report.
+    The commerce family does not wait for ingestion: the two branches run concurrently."""
     root = root or new_run_folder(spark, "daily_refresh")
     raw = _all_raw(spark, data_dir)
     (p,) = _raw(spark, data_dir, "feed_payloads")
-    ingestion.load_market_runs(spark, p, f"{root}/landed")
-    for table in MARKET_TABLES:
-        raw[table] = raw[table].unionByName(ingestion.read_raw(spark, f"{root}/landed", table))
-    return builds.quality_gate(spark, raw, root, as_of)
+
+    def market_branch():
+        ingestion.load_market_runs(spark, p, f"{root}/landed")
+        combined = dict(raw)
+        for table in MARKET_TABLES:
+            combined[table] = raw[table].unionByName(ingestion.read_raw(spark, f"{root}/landed", table))
+        return builds.build_market(spark, combined, f"{root}/market", as_of)[1]
+
+    reports = builds.run_concurrently({
+        "market": market_branch,
+        "commerce": lambda: builds.build_commerce(spark, raw, f"{root}/commerce")[1],
+    })
+    return reports["market"].unionByName(reports["commerce"])
 
 
 # ---- added analyses --------------------------------------------------------------------------
