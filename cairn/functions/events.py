@@ -77,6 +77,7 @@ def parsed_properties(properties: Column | str = "properties") -> Column:
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text parses as a JSON object."""
-    v = F.try_parse_json(as_column(text))
-    return v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
+    """True when the text parses as JSON and is an object (valid JSON that opens with a brace
+    is an object; checking the first character avoids deriving the schema of large documents)."""
+    t = as_column(text)
+    return F.try_parse_json(t).isNotNull() & t.rlike(r"^\s*\{")

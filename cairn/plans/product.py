@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.events import (
-    CLEAN_EVENT_NAMES, NUMERIC_PROPERTIES, TEXT_PROPERTIES, clean_event_name, numeric_property,
+    CLEAN_EVENT_NAMES, NUMERIC_PROPERTIES, TEXT_PROPERTIES, clean_event_name, is_json_object, numeric_property,
     parsed_properties, text_property, unified_user_id,
 )
 from cairn.functions.money import safe_percentage
 from cairn.functions.time import month_index, month_start, months_between_starts, utc_date
 from cairn.operators.cleaning import milestone_flags
 from cairn.operators.dedup import top_row_per_key
+from cairn.operators.quality import check_accepted_values, check_not_null
 from cairn.operators.topk import top_k_per_group
 
 STG_EVENTS_COLUMNS = [
@@ -348,12 +349,11 @@ QUARANTINE_RULES = ["no_identity", "no_timestamp", "no_name", "bad_properties"]
 def invalid_event_reason(raw_cols=None) -> Column:
     """The first validation rule a raw event fails, else NULL."""
     props = F.col("properties")
-    is_object = F.try_parse_json(props).isNotNull() & props.rlike(r"^\s*\{")
     return (
         F.when(F.col("user_id").isNull() & F.col("anonymous_id").isNull(), F.lit("no_identity"))
         .when(F.col("timestamp").isNull(), F.lit("no_timestamp"))
         .when(F.col("event_name").isNull(), F.lit("no_name"))
-        .when(props.isNotNull() & ~is_object, F.lit("bad_properties"))
+        .when(props.isNotNull() & ~is_json_object(props), F.lit("bad_properties"))
     )
 
 
@@ -363,9 +363,10 @@ def quarantine_events(raw: DataFrame) -> DataFrame:
 
 
 def check_not_null_unified_user(staged: DataFrame) -> DataFrame:
-    return staged.where(F.col("unified_user_id").isNull()).select("event_id", "event_name_clean", "timestamp")
+    """Staged events without any identity (the declared not-null check's violations)."""
+    return check_not_null(staged, "unified_user_id").select("event_id", "event_name_clean", "timestamp")
 
 
 def check_accepted_event_names(staged: DataFrame) -> DataFrame:
-    return staged.where(F.col("event_name_clean").isNotNull() & ~F.col("event_name_clean").isin(CLEAN_EVENT_NAMES)
-                        ).groupBy("event_name_clean").agg(F.count(F.lit(1)).alias("rows"))
+    """Clean names outside the taxonomy, with counts (the accepted-values check's violations)."""
+    return check_accepted_values(staged, "event_name_clean", CLEAN_EVENT_NAMES)
