@@ -1,59 +1,55 @@
 """Connected components of an undirected graph held as an edge DataFrame.
 
-Min-label propagation with pointer jumping: every node starts with the smallest id among
-itself and its neighbours; each round takes the smallest label among its neighbours and then
-the label of its label. Rounds needed grow with the logarithm of the component diameter, not
-with the data size. Each round is a few joins and aggregations (partial aggregation first, so
-a node with millions of edges is combined map-side), and its result is checkpointed to the
-shared checkpoint folder so lineage stays short and a lost executor costs one round at most.
-Only a count of changed labels comes back to the driver per round.
+Alternating stars: the large-star step links every neighbour above a node to the smallest node
+next to it, the small-star step does the same for the node and its neighbours below. Both keep
+components as they are and move edges towards the smallest node, until each component is one
+star around it. Roots are relabelled too, so long chains halve and the number of rounds grows
+with the logarithm of the component size.
+
+Every round is written to the shared folder and read back, so that a lost executor costs one round
+at most and the optimizer's size estimates start anew. Rounds end when the edges no longer
+change; only a count and a checksum come back to the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cairn.session import ensure_checkpoint_dir
-
-
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
-    """Return ``(node, component)`` for every node that has an edge; ``component`` is the
-    smallest node id of its component (binary string order)."""
-    ensure_checkpoint_dir(edges.sparkSession)
-    both = (
-        edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-        .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-        .where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
-        .distinct()
-    ).checkpoint()
-
-    labels = (
-        both.groupBy(F.col("a").alias("node"))
-        .agg(F.min("b").alias("nb"))
-        .select("node", F.least("node", "nb").alias("label"))
-    ).checkpoint()
-
-    for _ in range(max_rounds):
-        neighbour_min = (
-            both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b")
-            .groupBy("a")
-            .agg(F.min("lb").alias("hop"))
-        )
-        stepped = labels.join(neighbour_min, labels["node"] == neighbour_min["a"], "left").select(
-            "node", F.least("label", F.coalesce("hop", "label")).alias("label")
-        )
-        parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+from cairn.session import new_run_folder
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.where(F.col("b") > F.col("a")).join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
+    below = edges.join(smallest, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return below.unionByName(smallest.withColumnRenamed("m", "b"))
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Return ``(node, component)`` for every node that has an edge to another one; ``component``
+    is the smallest node of its component. Edges with a null end are ignored."""
+    spark = edges.sparkSession
+    folder = new_run_folder(spark, "components")
+    ends = F.col(src), F.col(dst)
+    current = edges.where(ends[0] != ends[1]).select(F.greatest(*ends).alias("a"), F.least(*ends).alias("b")).distinct()
+    before, rounds = None, 0
+    while True:
+        seen = Observation(f"edges_{uuid.uuid4().hex[:8]}")
+        path = f"{folder}/round-{rounds}"
+        current.observe(seen, F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("sum")).write.parquet(path)
+        current = spark.read.schema(current.schema).parquet(path)
+        now = (seen.get["n"], seen.get["sum"])
+        if now == before or now[0] == 0:
             break
-    return labels.withColumnRenamed("label", "component")
+        before, rounds = now, rounds + 1
+        current = _small_star(_large_star(current).distinct()).distinct()
+    roots = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
