@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairn.llm.storage import stored
-from cairn.llm.words import SPACED, annotate, flat_bytes, hash_runs, hash_spans, lists, without
+from cairn.llm.words import SPACED, annotate, flat_bytes, hash_runs, hash_spans, lists, row_identity, without
 
 WINDOW = 3
 
@@ -57,11 +57,6 @@ def _rewrite(texts: pa.Array, gone: pa.Array) -> list[pa.Array]:
     return [pa.array(kept, pa.string()), pa.array(counts), pa.array(removed)]
 
 
-def _identity(key: str, text: str) -> Column:
-    """Rows are told apart by key and text; a struct compares null keys as equal."""
-    return F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("hash"))
-
-
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Rewrite ``text`` without the lines of repeated three-line windows.
 
@@ -74,7 +69,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     Adds ``n_lines`` (lines with a word) and ``n_removed``; input columns of these names are replaced.
     """
-    rows = docs.select(_identity(key, text).alias("row"), F.col(text).alias("text"))
+    rows = docs.select(row_identity(key, text).alias("row"), F.col(text).alias("text"))
     windows = stored(
         annotate(rows, "windows array<bigint>", lambda: lambda part: _windows(part.column("text")))
         .select("row", F.posexplode("windows").alias("at", "window")), "windows")
@@ -84,7 +79,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     later = (windows.join(repeated, "window").where(F.struct("row", "at") != F.col("first"))
              .groupBy("row").agg(F.collect_set("at").alias("__gone")))
     base = without(docs, ["n_lines", "n_removed"])
-    marked = base.withColumn("__row", _identity(key, text)).join(
+    marked = base.withColumn("__row", row_identity(key, text)).join(
         later.withColumnRenamed("row", "__row"), "__row", "left").drop("__row")
     new = "__text string, n_lines bigint, n_removed bigint"
     done = annotate(marked, new, lambda: lambda part: _rewrite(part.column(text), part.column("__gone")), text)

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from cairn.llm.bpe import decode_ids, encode_text
 from cairn.llm.contamination import find_benchmark_passages
+from cairn.llm.jaccard import similar_documents
 from cairn.llm.language import identify_language, train_language_model
 from cairn.llm.lines import remove_repeated_lines
+from cairn.llm.passages import remove_repeated_passages
 from cairn.llm.quality import apply_quality_rules, train_quality_model
 from cairn.session import configure
 
@@ -64,3 +66,14 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines of three-line windows seen before."""
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of near copies: at least 85 % of four-word shingles shared."""
+    return similar_documents(corpus_table(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without its passages of 50 words and more that an earlier document holds."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -12,7 +12,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SLICE_BYTES = 1 << 20
@@ -145,6 +146,11 @@ def lists(counts: np.ndarray, values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()), values)
 
 
+def row_identity(key: str, text: str) -> Column:
+    """Tells rows apart by key and text; a struct compares null keys as equal."""
+    return F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("hash"))
+
+
 def without(df: DataFrame, names: list[str]) -> DataFrame:
     """Drop columns by name, in any case."""
     gone = {n.lower() for n in names}
