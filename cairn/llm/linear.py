@@ -25,24 +25,28 @@ def squared_hinge(margin: np.ndarray) -> np.ndarray:
 def fit_linear(x: np.ndarray, positive: np.ndarray, slope: Callable[[np.ndarray], np.ndarray],
                penalty: float = 1e-3, steps: int = 300) -> tuple[np.ndarray, float]:
     """Weights and intercept of the classifier with the least loss, both classes weighing the
-    same, found by accelerated gradient descent. Deterministic."""
+    same, found by accelerated gradient descent. Deterministic.
+
+    The weights are always a mix of the rows, so the descent runs on one number for each row and
+    needs only the products of all pairs of rows.
+    """
     sign = np.where(positive, 1.0, -1.0)
     share = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum()))
-    scale = 1 / (np.sqrt((x**2).mean(axis=0)) + 1e-3 / np.sqrt(x.shape[1]))
-    z = np.ones((len(x), x.shape[1] + 1), np.float32)
-    z[:, :-1] = x * scale / np.sqrt(x.shape[1])
-    size = np.ones(z.shape[1])
+    scale = 1 / (np.sqrt((x**2).mean(axis=0)) * np.sqrt(x.shape[1]) + 1e-3)
+    z = (x * scale).astype(np.float32)
+    products = (z @ z.T).astype(np.float64) + 1
+    norm, size = 1.0, np.ones(len(x))
     for _ in range(20):
-        size = z.T @ (share * (z @ size))
+        size = share * (products @ size)
         norm = np.linalg.norm(size) or 1.0
         size /= norm
     rate = 1 / (2 * norm + penalty)
-    w, ahead = np.zeros(z.shape[1]), np.zeros(z.shape[1])
+    parts, ahead = np.zeros(len(x)), np.zeros(len(x))
     for k in range(steps):
-        step = ahead - rate * (z.T @ (share * sign * slope(sign * (z @ ahead))) + penalty * ahead)
-        ahead = step + k / (k + 3) * (step - w)
-        w = step
-    return w[:-1] * scale / np.sqrt(x.shape[1]), float(w[-1])
+        step = ahead - rate * (share * sign * slope(sign * (products @ ahead)) + penalty * ahead)
+        ahead = step + k / (k + 3) * (step - parts)
+        parts = step
+    return (parts @ z) * scale, float(parts.sum())
 
 
 def sample_features(docs: DataFrame, labels: DataFrame, per_label: int,

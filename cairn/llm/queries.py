@@ -3,26 +3,29 @@ return its result for every row. ``data_dir`` holds the tables as ``<name>.parqu
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm.bpe import decode_ids, encode_text
 from cairn.llm.contamination import find_benchmark_passages
 from cairn.llm.jaccard import similar_documents
 from cairn.llm.language import identify_language, train_language_model
+from cairn.llm.licences import find_licences
 from cairn.llm.lines import remove_repeated_lines
 from cairn.llm.passages import remove_repeated_passages
 from cairn.llm.quality import apply_quality_rules, train_quality_model
-from cairn.session import configure
+from cairn.llm.warc import archive_pages, page_key
+from cairn.session import configure, new_run_folder
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def held_out() -> F.Column:
+def held_out() -> Column:
     """True for the third of all documents that language models never learn from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
@@ -77,3 +80,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without its passages of 50 words and more that an earlier document holds."""
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page and list the records as they are read back, by their headers alone."""
+    folder = new_run_folder(spark, "warc")
+    archive_pages(corpus_table(spark, data_dir, "pages"), folder, dt.datetime.now(dt.timezone.utc))
+    columns = "record_type string, record_id string, refers_to string, payload_digest string, payload_bytes bigint"
+    records = spark.read.format("warc").schema(columns).load(folder).where(F.col("record_type").isin("response", "revisit"))
+    return records.select(
+        page_key("record_id").alias("page_id"), "payload_bytes",
+        F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"), "record_type",
+        page_key("refers_to").alias("refers_to"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences and notices that every document holds, with their scores."""
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_licences(docs).select("doc_id", F.size("licences").cast("long").alias("n_licences"), "licences")
