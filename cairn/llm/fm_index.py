@@ -83,9 +83,8 @@ class FMIndex:
         least = np.minimum.reduceat(holder[self.order], self.class_starts[:-1])
         sizes = ends - starts
         lanes = np.argsort(-sizes, kind="stable")
-        found = [np.zeros(max(0, s - self.depth + 1), holder.dtype) for s in sizes]
-        flat = np.zeros(sum(map(len, found)), holder.dtype)
         windows = np.maximum(0, sizes - self.depth + 1)
+        flat = np.zeros(windows.sum(), holder.dtype)
         offsets = np.cumsum(windows) - windows
         low, high = np.zeros(len(sizes), np.int64), np.full(len(sizes), len(self.order))
         going = len(lanes)

@@ -91,12 +91,13 @@ class LicenceTemplates:
             for k in np.flatnonzero((own > 0) & (bound >= self.threshold * (own + total))).tolist():
                 score = 2 * (Counter(runs[lines[k] : ends[k] - 1].tolist()) & bigrams).total() / (int(own[k]) + total)
                 place = int(words.text[lines[k]]), name
-                if score >= self.threshold and score > found.get(place, (0.0, 0))[0]:
-                    found[place] = score, int(lines[k] - words.first[place[0]])
+                match = score, -int(lines[k] - words.first[place[0]])
+                if score >= self.threshold and match > found.get(place, (0.0, 0)):
+                    found[place] = match
         rows = sorted(found)
         matches = pa.StructArray.from_arrays([
             pa.array([name for _, name in rows], pa.string()), pa.array([found[r][0] for r in rows], pa.float64()),
-            pa.array([found[r][1] for r in rows], pa.int64())], ["licence", "score", "word"])
+            pa.array([-found[r][1] for r in rows], pa.int64())], ["licence", "score", "word"])
         return [lists(np.bincount(np.array([t for t, _ in rows], np.int64), minlength=len(texts)), matches)]
 
 

@@ -32,8 +32,8 @@ def fit_linear(x: np.ndarray, positive: np.ndarray, slope: Callable[[np.ndarray]
     """
     sign = np.where(positive, 1.0, -1.0)
     share = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum()))
-    scale = 1 / (np.sqrt((x**2).mean(axis=0)) * np.sqrt(x.shape[1]) + 1e-3)
-    z = (x * scale).astype(np.float32)
+    scale = (1 / (np.sqrt((x**2).mean(axis=0)) * np.sqrt(x.shape[1]) + 1e-3)).astype(np.float32)
+    z = x * scale
     products = (z @ z.T).astype(np.float64) + 1
     norm, size = 1.0, np.ones(len(x))
     for _ in range(20):
