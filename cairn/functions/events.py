@@ -48,6 +48,10 @@ def clean_event_name(event_name: Column | str = "event_name") -> Column:
     return expr.otherwise(F.lit(UNKNOWN_EVENT))
 
 
+# Casts also read Java's type suffixes, as in "12.5d"; such text is no number.
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def _field_type(variant: Column, field: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(variant, f"$.{field}", "variant"))
 
@@ -67,7 +71,8 @@ def text_property(variant: Column, field: str) -> Column:
 def numeric_property(variant: Column, field: str) -> Column:
     """A top-level JSON field as a double when it is a number or numeric text, else NULL."""
     type_name = _field_type(variant, field)
-    return F.when(_is_scalar_text_or_number(type_name),
+    numeric = (type_name != "STRING") | F.try_variant_get(variant, f"$.{field}", "string").rlike(_NUMBER)
+    return F.when(_is_scalar_text_or_number(type_name) & numeric,
                   F.try_variant_get(variant, f"$.{field}", "double"))
 
 

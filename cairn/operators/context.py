@@ -5,26 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest context that may be attached by broadcasting. A context is one load of a snapshot
-# feed (a handful of rows); a larger one means the input is not what the model expects.
-MAX_CONTEXT_ROWS = 10_000
+_COPIES = "__copies"
 
 
-class ContextTooLarge(ValueError):
-    pass
-
-
-def attach_context(df: DataFrame, *contexts: DataFrame, max_rows: int = MAX_CONTEXT_ROWS) -> DataFrame:
+def attach_context(df: DataFrame, *contexts: DataFrame) -> DataFrame:
     """Pair every row of ``df`` with every row of each context table.
 
     A context with no rows empties the result and one with two rows doubles it, as a pairing
-    must. Each context is counted first and broadcast only when its size is proven small, so
-    the large side is never shuffled and no all-pairs product of two large tables can occur.
+    must. A context is one load of a snapshot feed, whose rows are copies of each other: it is
+    reduced to its different rows with their number of copies, so however often the load was
+    repeated, only those few rows are broadcast, and result rows are repeated afterwards.
     """
     out = df
-    for ctx in contexts:
-        n = ctx.count()
-        if n > max_rows:
-            raise ContextTooLarge(f"context has {n} rows; at most {max_rows} can be attached")
-        out = out.crossJoin(F.broadcast(ctx))
+    for context in contexts:
+        rows = context.groupBy(*context.columns).agg(F.count(F.lit(1)).cast("int").alias(_COPIES))
+        paired = out.crossJoin(F.broadcast(rows))
+        kept = [c for c in paired.columns if c != _COPIES]
+        out = paired.select(*kept, F.explode(F.array_repeat(F.lit(1), F.col(_COPIES))).alias("__copy")).drop("__copy")
     return out

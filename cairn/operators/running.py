@@ -8,7 +8,7 @@ A cumulative window with no partition (or with only a few groups) runs in one ta
    must read the same slicing rather than recompute it (this also cuts the lineage);
 2. sum each slice per group: a table of slices x groups, small by construction;
 3. prefix-sum those slice totals to get the offset each slice starts from;
-4. run the cumulative window inside each slice and add its broadcast offset.
+4. run the cumulative window inside each slice and add its offset.
 
 Values are summed as exact decimals so the result does not depend on how rows are split.
 """
@@ -23,9 +23,6 @@ from pyspark.sql import functions as F
 from cairn.session import ensure_checkpoint_dir
 
 _SLICE = "__slice"
-# Offsets tables up to this many rows are broadcast; larger ones (a grouping with many
-# values) are joined by a shuffle on the slice and group instead.
-MAX_BROADCAST_OFFSETS = 1_000_000
 
 
 def _plus(local: Column, offset: Column) -> Column:
@@ -66,9 +63,7 @@ def running_totals(
         totals = sliced.groupBy(_SLICE, *groups).agg(F.sum("__v").alias("__slice_sum"))
         before = Window.partitionBy(*groups).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
         offsets = totals.select(_SLICE, *groups, F.sum("__slice_sum").over(before).alias("__offset"))
-        # slices x groups rows: the slice count is ours; the group count is checked here
-        small = offsets.count() <= MAX_BROADCAST_OFFSETS
-        out = out.join(F.broadcast(offsets) if small else offsets, [_SLICE, *groups], "left")
+        out = out.join(offsets, [_SLICE, *groups], "left")
         local = F.sum("__v").over(
             Window.partitionBy(_SLICE, *groups).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
         )

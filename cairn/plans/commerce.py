@@ -135,11 +135,15 @@ def union_revenue(*branches: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, branches)
 
 
+def ledger_rows(*branches: DataFrame) -> DataFrame:
+    """Ledger transactions with their revenue month, without running totals."""
+    return union_revenue(*branches).withColumn("revenue_month", month_start("transaction_at"))
+
+
 def fct_revenue_by_channel(orders: DataFrame, charges: DataFrame, slices: int | None = None) -> DataFrame:
     """The unified revenue ledger with running totals per business line and overall, ordered
     by (transaction_at, transaction_id). Unsorted; ``sort_ledger`` gives the report order."""
-    ledger = union_revenue(conform_orders(orders), conform_charges(charges)).withColumn(
-        "revenue_month", month_start("transaction_at"))
+    ledger = ledger_rows(conform_orders(orders), conform_charges(charges))
     totals = running_totals(
         ledger, "net_revenue", ["transaction_at", "transaction_id"],
         {"cumulative_revenue_by_line": ["business_line"], "cumulative_total_revenue": []},

@@ -339,26 +339,38 @@ def fct_revenue_by_channel(spark, data_dir, root: str | None = None):
     return commerce.sort_ledger(written["fct_revenue_by_channel"])
 
 
+def _shop_rows(spark, data_dir):
+    (o,) = _raw(spark, data_dir, "shop_orders")
+    return commerce.conform_orders(commerce.stg_orders(commerce.orders_current(o)))
+
+
+def _transactions(spark, data_dir):
+    """The ledger's transactions for reports that need no running totals."""
+    (c,) = _raw(spark, data_dir, "card_charges")
+    charges = commerce.conform_charges(commerce.stg_charges(commerce.charges_current(c)))
+    return commerce.ledger_rows(_shop_rows(spark, data_dir), charges)
+
+
 def check_unique_transactions(spark, data_dir):
     from cairn.operators.quality import check_unique
 
-    return check_unique(_ledger(spark, data_dir), "transaction_id")
+    return check_unique(_transactions(spark, data_dir), "transaction_id")
 
 
 def revenue_monthly_by_line(spark, data_dir):
-    return commerce.revenue_monthly_by_line(_ledger(spark, data_dir))
+    return commerce.revenue_monthly_by_line(_transactions(spark, data_dir))
 
 
 def revenue_by_country_month(spark, data_dir):
-    return commerce.revenue_by_country_month(_ledger(spark, data_dir))
+    return commerce.revenue_by_country_month(commerce.ledger_rows(_shop_rows(spark, data_dir)))
 
 
 def customer_revenue_summary(spark, data_dir):
-    return commerce.customer_revenue_summary(_ledger(spark, data_dir))
+    return commerce.customer_revenue_summary(_transactions(spark, data_dir))
 
 
 def order_value_percentiles(spark, data_dir):
-    return commerce.order_value_percentiles(_ledger(spark, data_dir))
+    return commerce.order_value_percentiles(commerce.ledger_rows(_shop_rows(spark, data_dir)))
 
 
 def subscription_mrr_monthly(spark, data_dir):
@@ -440,4 +452,4 @@ def sentiment_next_day_move(spark, data_dir):
 
 
 def revenue_daily_by_line(spark, data_dir):
-    return commerce.revenue_daily_by_line(_ledger(spark, data_dir))
+    return commerce.revenue_daily_by_line(_transactions(spark, data_dir))

@@ -357,8 +357,8 @@ def fx_market_cap_correlation(fx_quotes: DataFrame, global_snapshots: DataFrame)
                & F.col("cap").isNotNull() & F.col("cap_prev").isNotNull())
         .select(
             "target_currency",
-            (F.col("r") / F.col("r_prev") - 1).alias("fx_change"),
-            (F.col("cap") / F.col("cap_prev") - 1).alias("cap_change"),
+            (F.try_divide("r", "r_prev") - 1).alias("fx_change"),
+            (F.try_divide("cap", "cap_prev") - 1).alias("cap_change"),
         )
     )
     stats = moves.groupBy("target_currency").agg(

@@ -14,6 +14,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # a repeated key in a JSON document must not make the whole document unreadable
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -12,11 +12,12 @@ from cairn.functions.bands import performance_category, risk_signal, sentiment_z
 from cairn.functions.events import clean_event_name, numeric_property, parsed_properties, text_property
 from cairn.functions.money import convert_currency, safe_percentage
 from cairn.functions.time import months_between_starts
-from cairn.operators.context import ContextTooLarge, attach_context
+from cairn.operators.context import attach_context
 from cairn.operators.graph import connected_components
 from cairn.operators.quality import ACCEPTED_VALUES, NOT_NULL, UNIQUE, Rule, check_report
 from cairn.operators.running import running_totals
 from cairn.operators.topk import top_k_per_group
+from cairn.session import configure
 
 
 def test_bands_first_match_null_and_nan(spark):
@@ -160,14 +161,20 @@ def test_top_k_per_group_ties_by_id(spark):
     assert sorted((r.g, r.position, r.id) for r in got.collect()) == [("r1", 1, "c"), ("r1", 2, "a"), ("r2", 1, "z")]
 
 
-def test_attach_context_pairs_and_guards_size(spark):
+def test_attach_context_pairs_any_number_of_copies(spark):
     base = spark.createDataFrame([(1,), (2,)], "x int")
     two = spark.createDataFrame([(10,), (20,)], "y int")
     none = spark.createDataFrame([], "y int")
     assert attach_context(base, two).count() == 4
     assert attach_context(base, none).count() == 0
-    with pytest.raises(ContextTooLarge):
-        attach_context(base, spark.range(50).toDF("y"), max_rows=10)
+    assert attach_context(base, spark.range(20_000).selectExpr("7 AS y", "CAST(NULL AS int) AS z")).count() == 40_000
+
+
+def test_connected_components_of_a_shuffled_chain(spark):
+    nodes = list(range(400))
+    random.Random(3).shuffle(nodes)
+    found = connected_components(spark.createDataFrame(list(zip(nodes, nodes[1:])), "src int, dst int")).collect()
+    assert len(found) == 400 and {r["component"] for r in found} == {0}
 
 
 def test_check_report_on_dirty_rows(spark):
@@ -183,3 +190,11 @@ def test_check_report_on_dirty_rows(spark):
 def test_check_report_empty_model_passes(spark):
     df = spark.createDataFrame([], T.StructType([T.StructField("k", T.StringType())]))
     assert [r.failures for r in check_report("m", df, [Rule("k", NOT_NULL), Rule("k", UNIQUE)]).collect()] == [0, 0]
+
+
+def test_properties_with_repeated_keys_and_type_suffixes(spark):
+    configure(spark)
+    rows = [('{"page":"/a","x":1,"x":2}',), ('{"revenue":"12.5d"}',), ('{"revenue":" 12.5 "}',), ('{"revenue":3}',)]
+    parsed = spark.createDataFrame(rows, "p string").select(parsed_properties("p").alias("v"))
+    found = parsed.select(text_property(F.col("v"), "page"), numeric_property(F.col("v"), "revenue")).collect()
+    assert [tuple(r) for r in found] == [("/a", None), (None, None), (None, 12.5), (None, 3.0)]
