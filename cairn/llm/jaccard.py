@@ -4,7 +4,8 @@ Two sets with a Jaccard similarity of at least the threshold must share one of t
 tokens of any order of all tokens. The first order gives candidate pairs, by a join on those
 prefix tokens; a pair goes on to verification only if its prefixes meet under every other order
 too. Each order puts the most frequent tokens last, so that passages which many documents share
-don't make pairs of them.
+don't make pairs of them. The first order also puts shingles of rare words before those of
+frequent words, which unrelated documents share by chance.
 
 Pairs inside a group of near copies are not all listed. Documents with equal sets are one node.
 Each prefix token first links its documents to one of them, the hub. After that, only pairs that
@@ -18,19 +19,35 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.llm.runs import FrequentRuns, frequent_runs
+from cairn.llm.runs import RAREST, frequent_runs, word_rarity
 from cairn.llm.storage import stored
 from cairn.llm.words import Words, annotate, lists, mix
 from cairn.operators.graph import connected_components
 
 ORDERS = 3
 _TOP = np.uint64(1 << 63)
+_RARITY_BITS = 6
+
+
+class _Order:
+    """The first order of all shingles of ``size`` words: by frequency, then by how rare their words are."""
+
+    def __init__(self, docs: DataFrame, size: int):
+        self.size, self.frequent, self.rarity = size, frequent_runs(docs, size, lower=True), word_rarity(docs, lower=True)
+
+    def tokens(self, hashes: np.ndarray, at: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        """Numbers that sort in this order, for the runs that start at the given words."""
+        rarity = self.rarity[(hashes >> np.uint64(48)).astype(np.int64)].astype(np.uint64)
+        total = sum(rarity[at + k] for k in range(self.size))
+        common = (np.uint64(RAREST * self.size) - total) * np.uint64((1 << _RARITY_BITS) - 1) // np.uint64(RAREST * self.size)
+        return (np.where(self.frequent.holds(runs), _TOP, np.uint64(0)) | (common << np.uint64(63 - _RARITY_BITS))
+                | (runs >> np.uint64(1 + _RARITY_BITS)))
 
 
 def _sort_in_texts(tokens: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort the tokens of each text and drop repeats; texts keep their order."""
     order = np.argsort(tokens, kind="stable")
-    small = of.astype(np.uint16) if len(of) and of[-1] < 1 << 16 else of
+    small = of.astype(np.uint16) if len(of) and of.max() < 1 << 16 else of
     order = order[np.argsort(small[order], kind="stable")]
     tokens, of = tokens[order], of[order]
     first = np.ones(len(tokens), bool)
@@ -38,23 +55,20 @@ def _sort_in_texts(tokens: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.n
     return tokens[first], of[first]
 
 
-def _token_sets(texts: pa.Array, size: int, frequent: FrequentRuns) -> tuple[np.ndarray, np.ndarray]:
+def _token_sets(texts: pa.Array, order: _Order) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text in the first order, and the text of each."""
     words = Words(texts, lower=True)
     hashes = words.hashes()
-    at, runs = words.runs(hashes, size)
-    of, tokens = [words.text[at]], [runs]
-    for n in range(1, size):
+    at, runs = words.runs(hashes, order.size)
+    of, tokens = [words.text[at]], [order.tokens(hashes, at, runs)]
+    for n in range(1, order.size):
         short = np.flatnonzero(words.counts == n)
         whole = np.full(len(short), n, np.uint64)
         for k in range(n):
             whole = mix(whole ^ hashes[words.first[short] + k])
         of.append(short)
-        tokens.append(whole)
-    of, tokens = np.concatenate(of), np.concatenate(tokens)
-    order = np.argsort(of, kind="stable")
-    of, tokens = of[order], tokens[order]
-    return _sort_in_texts((tokens >> np.uint64(1)) | np.where(frequent.holds(tokens), _TOP, np.uint64(0)), of)
+        tokens.append(whole >> np.uint64(1))
+    return _sort_in_texts(np.concatenate(tokens), np.concatenate(of))
 
 
 def _signatures(tokens: np.ndarray, of: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,20 +86,20 @@ def _prefixes(tokens: np.ndarray, of: np.ndarray, counts: np.ndarray, percent: i
     return np.flatnonzero(nth < sizes[of]), sizes
 
 
-def _sketch(texts: pa.Array, size: int, percent: int, frequent: FrequentRuns) -> list[pa.Array]:
-    tokens, of = _token_sets(texts, size, frequent)
+def _sketch(texts: pa.Array, order: _Order, percent: int) -> list[pa.Array]:
+    tokens, of = _token_sets(texts, order)
     counts, signatures = _signatures(tokens, of, len(texts))
     at, sizes = _prefixes(tokens, of, counts, percent)
     columns = [pa.array(counts), pa.array(signatures.view(np.int64)), lists(sizes, pa.array(tokens[at].view(np.int64)))]
-    for order in range(1, ORDERS):
-        other = (mix(tokens ^ np.uint64(order)) >> np.uint64(1)) | (tokens & _TOP)
+    for k in range(1, ORDERS):
+        other = (mix(tokens ^ np.uint64(k)) >> np.uint64(1)) | (tokens & _TOP)
         other, _ = _sort_in_texts(other, of)
         columns.append(lists(sizes, pa.array((other[at] >> np.uint64(20)).astype(np.uint32).view(np.int32))))
     return columns
 
 
-def _sets(texts: pa.Array, size: int, frequent: FrequentRuns) -> list[pa.Array]:
-    tokens, of = _token_sets(texts, size, frequent)
+def _sets(texts: pa.Array, order: _Order) -> list[pa.Array]:
+    tokens, of = _token_sets(texts, order)
     counts, signatures = _signatures(tokens, of, len(texts))
     ends = np.cumsum(counts)
     packed = [tokens[a:b].tobytes() for a, b in zip(ends - counts, ends, strict=True)]
@@ -111,13 +125,13 @@ def _possible(a: str, b: str, percent: int) -> Column:
 class _Join:
     def __init__(self, docs: DataFrame, size: int, percent: int, key: str, text: str):
         self.docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-        self.size, self.percent = size, percent
-        self.frequent = docs.sparkSession.sparkContext.broadcast(frequent_runs(self.docs, size, lower=True))
+        self.percent = percent
+        self.order = docs.sparkSession.sparkContext.broadcast(_Order(self.docs, size))
         filters = "".join(f", filter{k} array<int>" for k in range(1, ORDERS))
-        frequent = self.frequent
+        order = self.order
         self.sketches = stored(
             annotate(self.docs, f"n bigint, set bigint, prefix array<bigint>{filters}",
-                     lambda: lambda part: _sketch(part.column("text"), size, percent, frequent.value)).drop("text"), "sketches")
+                     lambda: lambda part: _sketch(part.column("text"), order.value, percent)).drop("text"), "sketches")
 
     def postings(self) -> DataFrame:
         """Prefix tokens that at least two different sets have, with the place in each set."""
@@ -139,10 +153,10 @@ class _Join:
 
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
         holders = self.sketches.join(wanted, "set", "left_semi").groupBy("set").agg(F.min("key").alias("key"))
-        size, frequent = self.size, self.frequent
+        order = self.order
         sets = stored(annotate(
             self.docs.join(holders.select("key").distinct(), "key", "left_semi").select("text"), "set bigint, tokens binary",
-            lambda: lambda part: _sets(part.column("text"), size, frequent.value)).drop("text").dropDuplicates(["set"]), "sets")
+            lambda: lambda part: _sets(part.column("text"), order.value)).drop("text").dropDuplicates(["set"]), "sets")
         full = pairs
         for side in ("a", "b"):
             full = full.join(sets.select(F.col("set").alias(side), F.col("tokens").alias(f"{side}_set")), side)

@@ -1,4 +1,4 @@
-"""The most frequent word runs of a corpus."""
+"""How frequent words and word runs are in a corpus."""
 
 from __future__ import annotations
 
@@ -58,3 +58,27 @@ def frequent_runs(docs: DataFrame, size: int, lower: bool, text: str = "text", m
     counts = docs.select(F.col(text).alias("text")).mapInArrow(run, "run bigint, n bigint")
     top = counts.groupBy("run").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "run").limit(most).select("run").collect()
     return FrequentRuns(np.array([r["run"] for r in top], np.int64).view(np.uint64))
+
+
+_BUCKETS = 1 << 16
+RAREST = 15
+
+
+def word_rarity(docs: DataFrame, lower: bool, text: str = "text") -> np.ndarray:
+    """How rare words are, 0 to 15, by the first 16 bits of their hash: minus the binary logarithm
+    of the share of all words in ``docs`` that the bucket holds. Rare words that share a bucket with
+    a frequent one count as frequent, so this serves to order words, not to count them."""
+    def run(batches):
+        counts = np.zeros(_BUCKETS, np.int64)
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                hashes = Words(part.column("text"), lower=lower).hashes()
+                counts += np.bincount((hashes >> np.uint64(48)).astype(np.int64), minlength=_BUCKETS)
+        at = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["bucket", "n"])
+
+    found = docs.select(F.col(text).alias("text")).mapInArrow(run, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n"))
+    counts = np.ones(_BUCKETS)
+    for row in found.collect():
+        counts[row["bucket"]] = row["n"]
+    return np.clip(np.log2(counts.sum() / counts), 0, RAREST).astype(np.uint8)
