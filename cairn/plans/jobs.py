@@ -236,20 +236,27 @@ def _staged_events(spark, data_dir):
     return product.stg_events(e)
 
 
+def _resolved_events(spark, data_dir):
+    """Events before deduplication, for models of users and times: a repeated delivery changes no
+    first time, first event, flag or active month, so they need no shuffle to drop it."""
+    (e,) = _raw(spark, data_dir, "track_events")
+    return product.resolve_events(e)
+
+
 def user_acquisition_profile(spark, data_dir):
-    return product.user_acquisition_profile(_staged_events(spark, data_dir))
+    return product.user_acquisition_profile(_resolved_events(spark, data_dir))
 
 
 def fct_user_retention(spark, data_dir):
-    return product.sort_retention(product.fct_user_retention(_staged_events(spark, data_dir)))
+    return product.sort_retention(product.fct_user_retention(_resolved_events(spark, data_dir)))
 
 
 def approx_retention_counts(spark, data_dir):
-    return product.sort_retention(product.approx_retention_counts(_staged_events(spark, data_dir)))
+    return product.sort_retention(product.approx_retention_counts(_resolved_events(spark, data_dir)))
 
 
 def nfc_vs_signup_retention(spark, data_dir):
-    return product.nfc_vs_signup_retention(_staged_events(spark, data_dir))
+    return product.nfc_vs_signup_retention(_resolved_events(spark, data_dir))
 
 
 def user_monthly_activity(spark, data_dir):
@@ -265,11 +272,11 @@ def approx_daily_active_users(spark, data_dir):
 
 
 def monthly_active_users(spark, data_dir):
-    return product.monthly_active_users(_staged_events(spark, data_dir))
+    return product.monthly_active_users(_resolved_events(spark, data_dir))
 
 
 def event_funnel_monthly(spark, data_dir):
-    return product.event_funnel_monthly(_staged_events(spark, data_dir))
+    return product.event_funnel_monthly(_resolved_events(spark, data_dir))
 
 
 def card_tap_daily(spark, data_dir):

@@ -50,10 +50,19 @@ def _typed(v: Column, path: str, dtype: T.DataType) -> Column:
     return F.when(_is_number(t), F.try_variant_get(v, path, dtype.simpleString()))
 
 
-def _scalar_text(v: Column, path: str) -> Column:
-    """A JSON string as is, a JSON number as its text, else NULL."""
+def _scalar_text(v: Column, path: str, text: Column) -> Column:
+    """A JSON string as is, a JSON number as the ``text`` that was sent, else NULL."""
     t = _type_of(v, path)
-    return F.when((t == "STRING") | _is_number(t), F.try_variant_get(v, path, "string"))
+    return F.when(t == "STRING", F.try_variant_get(v, path, "string")).when(_is_number(t), text)
+
+
+def _elements(v: Column, path: str = "$") -> Column:
+    """The elements of a JSON array, NULL for anything else."""
+    return F.try_variant_get(v, path, "array<variant>")
+
+
+def _is_object(v: Column) -> Column:
+    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 
 def classify_responses(payloads: DataFrame, feed: str, shape_error) -> DataFrame:
@@ -85,7 +94,8 @@ def quarantine(classified: DataFrame) -> DataFrame:
 # ---- markets ---------------------------------------------------------------------------------
 
 def _markets_shape(v: Column) -> Column:
-    return F.when(~F.schema_of_variant(v).startswith("ARRAY"), F.lit("not_an_array"))
+    return F.when(_elements(v).isNull(), F.lit("not_an_array")).when(
+        ~F.forall(_elements(v), _is_object), F.lit("element_not_an_object"))
 
 
 def classify_market_payloads(payloads: DataFrame) -> DataFrame:
@@ -96,7 +106,7 @@ def ingest_market_payloads(payloads: DataFrame) -> DataFrame:
     """One raw asset row per array element of each counted markets response."""
     counted = counted_responses(classify_market_payloads(payloads))
     elements = stamp_ingestion(counted, F.col("run_at")).select(
-        "ingested_at", F.explode(F.try_variant_get("__v", "$", "array<variant>")).alias("__e"),
+        "ingested_at", F.explode(_elements(F.col("__v"))).alias("__e"),
     )
     e = F.col("__e")
     return elements.select(
@@ -108,8 +118,9 @@ def ingest_market_payloads(payloads: DataFrame) -> DataFrame:
 
 def _sentiment_shape(v: Column) -> Column:
     return (
-        F.when(~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not_an_object"))
-        .when(~F.coalesce(_type_of(v, "$.data").startswith("ARRAY"), F.lit(False)), F.lit("no_data_array"))
+        F.when(~_is_object(v), F.lit("not_an_object"))
+        .when(_elements(v, "$.data").isNull(), F.lit("no_data_array"))
+        .when(~F.forall(_elements(v, "$.data"), _is_object), F.lit("element_not_an_object"))
     )
 
 
@@ -118,14 +129,16 @@ def classify_sentiment_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def ingest_sentiment_payloads(payloads: DataFrame) -> DataFrame:
-    """One raw sentiment row per element of ``data`` of each counted response."""
+    """One raw sentiment row per element of ``data`` of each counted response. A Variant keeps the
+    value of a number but not how it was written, so number texts are read from the response (with any exponent written out)."""
     counted = counted_responses(classify_sentiment_payloads(payloads))
     elements = stamp_ingestion(counted, F.col("run_at")).select(
-        "ingested_at", F.explode(F.try_variant_get("__v", "$.data", "array<variant>")).alias("__e"),
+        "ingested_at", F.from_json("payload", SENTIMENT_PAYLOAD)["data"].alias("__texts"),
+        F.posexplode(_elements(F.col("__v"), "$.data")).alias("__at", "__e"),
     )
     fields = [f.name for f in SENTIMENT_PAYLOAD["data"].dataType.elementType.fields]
-    e = F.col("__e")
-    return elements.select(*[_scalar_text(e, f"$.{name}").alias(name) for name in fields], "ingested_at")
+    e, texts = F.col("__e"), F.get("__texts", F.col("__at"))
+    return elements.select(*[_scalar_text(e, f"$.{name}", texts[name]).alias(name) for name in fields], "ingested_at")
 
 
 # ---- fx --------------------------------------------------------------------------------------

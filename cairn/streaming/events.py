@@ -16,7 +16,7 @@ from cairn.functions.events import clean_event_name, unified_user_id
 from cairn.functions.time import hour_start
 from cairn.operators.dedup import top_row_per_key
 from cairn.plans.product import EVENT_KEY, STG_EVENTS_COLUMNS, dedup_events, extract_properties, resolve_events
-from cairn.streaming.partitions import BUCKET, key_bucket, overwrite_partitions, partitions_of, read_table, touched_values
+from cairn.streaming.partitions import BUCKET, key_bucket, overwrite_partitions, partitions_of, read_table, reapply_staged, touched_values
 
 EVENT_DATE = "event_date"
 KEY_BUCKETS = 4  # hash buckets per event day; raise with the table size to keep partitions small
@@ -35,6 +35,9 @@ def merge_staged_batch(spark: SparkSession, batch: DataFrame, target: str, state
                        buckets: int = KEY_BUCKETS) -> None:
     """Upsert one micro-batch of raw events into the staged table: per key the row with the
     smallest event_id wins, whether it arrived earlier or now."""
+    staging = f"{state}/staging/batch={batch_id}"
+    if reapply_staged(spark, target, STAGED_PARTITIONS, staging):
+        return
     candidates = extract_properties(dedup_events(resolve_events(batch))).select(*STG_EVENTS_COLUMNS).withColumns({
         EVENT_DATE: F.to_date("timestamp"), BUCKET: key_bucket(["unified_user_id", "event_name_clean"], buckets)})
     candidates = candidates.persist()
@@ -44,7 +47,7 @@ def merge_staged_batch(spark: SparkSession, batch: DataFrame, target: str, state
             return
         stored = partitions_of(read_table(spark, target, _STAGED_SCHEMA), STAGED_PARTITIONS, touched)
         merged = top_row_per_key(stored.unionByName(candidates), EVENT_KEY, [F.col("event_id").asc()])
-        overwrite_partitions(spark, merged, target, STAGED_PARTITIONS, f"{state}/staging/batch={batch_id}")
+        overwrite_partitions(spark, merged, target, STAGED_PARTITIONS, staging)
     finally:
         candidates.unpersist()
 
@@ -70,7 +73,7 @@ WINDOW_MONTH = "window_month"
 
 _CONTRIB_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("event_name_clean", T.StringType()),
-    T.StructField("who", T.StringType()), T.StructField("events", T.LongType()),
+    T.StructField("who", T.StringType()), T.StructField("event_id", T.StringType()),
     T.StructField(WINDOW_MONTH, T.DateType()), T.StructField("batch_id", T.LongType()),
 ])
 _PROGRESS_SCHEMA = T.StructType([
@@ -91,9 +94,10 @@ def hourly_counting_input(events: DataFrame) -> DataFrame:
 
 
 def _window_counts(contributions: DataFrame) -> DataFrame:
-    """Events and distinct actors per hour and name, over every batch's contribution."""
-    return contributions.groupBy("window_start", "event_name_clean").agg(
-        F.sum("events").cast("long").alias("events"), F.count_distinct("who").alias("users"))
+    """Events and distinct actors per hour and name, over every batch's contribution. Copies of an
+    event have one event_id and may come with different batches; they count once."""
+    return contributions.dropDuplicates(["event_id"]).groupBy("window_start", "event_name_clean").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("who").alias("users"))
 
 
 def _closes(lo, hi) -> "F.Column":
@@ -106,20 +110,15 @@ def _closes(lo, hi) -> "F.Column":
 
 
 def count_hourly_batch(spark: SparkSession, batch: DataFrame, state: str, batch_id: int) -> None:
-    """Record one micro-batch's contribution per (hour, name, actor) under its batch id, then
-    emit the hours that closed with this batch: those whose lateness deadline passed.
-
-    Rows with one event_id are exact copies, so they share their load time and arrive in the
-    same landed load, hence the same micro-batch: dropping repeated ids within the batch counts
-    each event once, whatever the order of batches."""
+    """Record one micro-batch's events with their hour, name and actor under its batch id, then
+    emit the hours that closed with this batch: those whose lateness deadline passed."""
     batch = batch.dropDuplicates(["event_id"]).persist()
     try:
-        contrib = batch.groupBy("window_start", "event_name_clean", "who").agg(
-            F.count(F.lit(1)).alias("events")).withColumn(
+        contrib = batch.select("window_start", "event_name_clean", "who", "event_id").withColumn(
             WINDOW_MONTH, F.trunc(F.to_date("window_start"), "month")).withColumn(
             "batch_id", F.lit(batch_id).cast("long"))
         # Partitions (month, batch) belong to this batch alone, so a replay rewrites only its own.
-        (contrib.repartition(WINDOW_MONTH).sortWithinPartitions("window_start").write.mode("overwrite")
+        (contrib.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(WINDOW_MONTH, "batch_id")
          .parquet(f"{state}/contributions"))
         newest = batch.agg(F.max("_ingested_at")).collect()[0][0]

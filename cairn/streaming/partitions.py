@@ -4,10 +4,12 @@ A stored table is partitioned by columns that a record never leaves: a time colu
 date, creation month) and a hash bucket of the record key. A micro-batch touches few
 (time, bucket) partitions -- a late row touches one small bucket of an old day, not the whole
 day -- and only those are read, merged with the batch and rewritten with dynamic partition
-overwrite, so the cost of a batch grows with what it touches, not with the table. The merged
-rows are first written to a staging folder named after the batch: the target is never read
-and overwritten by the same job, and replaying a batch rewrites the same partitions with the
-same rows.
+overwrite, so the cost of a batch grows with what it touches, not with the table.
+
+Overwriting deletes a partition before its replacement moves in, so a stop in between loses what
+the table held there. The merged rows are therefore first written in full to a staging folder
+named after the batch; a replayed batch that finds them complete puts them in place again and
+never merges with a half-replaced partition.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 BUCKET = "key_bucket"
 
@@ -68,8 +70,22 @@ def overwrite_partitions(spark: SparkSession, merged: DataFrame, target: str, co
     partition small enough for one task.
     """
     cols = [columns] if isinstance(columns, str) else list(columns)
-    merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
+    merged.write.mode("overwrite").parquet(f"{staging}/rows")
+    spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{staging}/complete")
+    _put_in_place(spark, target, cols, staging)
+
+
+def reapply_staged(spark: SparkSession, target: str, columns: Sequence[str], staging: str) -> bool:
+    """Put the rows of a batch in place if an earlier attempt at it has staged them all; returns
+    whether it has."""
+    if read_table(spark, f"{staging}/complete", StructType().add("id", LongType())).isEmpty():
+        return False
+    _put_in_place(spark, target, columns, staging)
+    return True
+
+
+def _put_in_place(spark: SparkSession, target: str, cols: Sequence[str], staging: str) -> None:
+    staged = spark.read.parquet(f"{staging}/rows")
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (staged.repartition(n, *cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(target))

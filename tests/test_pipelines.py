@@ -34,6 +34,12 @@ def test_nothing_published_yet(spark, scratch):
     assert current_version(spark, scratch, "never") is None
 
 
+def test_empty_partitioned_version_reads_back(spark, scratch):
+    assert replace_table(spark.createDataFrame([], "x int, day date"), scratch, "t", ["day"]) == 0
+    back = read_published(spark, scratch, "t")
+    assert back.columns == ["x", "day"] and back.count() == 0
+
+
 # ---- landed payloads -------------------------------------------------------------------------
 
 def _payload_rows():
@@ -97,6 +103,27 @@ def test_sentiment_payload_scalars_as_text(landed):
                                                                           ("07", "1700000000", None)]
 
 
+def test_payloads_with_other_elements_than_objects_hide_no_good_response(spark):
+    # made-up responses: the first of each run holds numbers where objects belong
+    at = dt.datetime(2024, 1, 2, 6)
+    rows = [(1, "markets", "r1", at, 200, "[1, 2]"), (2, "markets", "r1", at, 200, '[{"id": "coin-a"}]'),
+            (3, "markets", "r2", at, 200, "[null]"), (4, "markets", "r3", at, 200, "[]"), (5, "markets", "r4", at, 200, '{"a": 1}'),
+            (6, "sentiment", "r1", at, 200, '{"data": [7]}'), (7, "sentiment", "r1", at, 200, '{"data": [{"value": "7"}]}')]
+    landed = spark.createDataFrame(rows, FEED_PAYLOADS)
+    assert [r.id for r in payloads.ingest_market_payloads(landed).collect()] == ["coin-a"]
+    assert [r.value for r in payloads.ingest_sentiment_payloads(landed).collect()] == ["7"]
+    reasons = {r.payload_id: r.reason for r in payloads.quarantine(payloads.classify_market_payloads(landed)).collect()}
+    assert reasons == {1: "element_not_an_object", 3: "element_not_an_object", 5: "not_an_array"}
+
+
+def test_sentiment_numbers_keep_their_text(spark):
+    # a made-up response
+    body = '{"data": [{"value": 50.0, "timestamp": 1700000000, "time_until_update": true}, {"value": -7, "timestamp": "\\u0041 1.0"}]}'
+    landed = spark.createDataFrame([(1, "sentiment", "r1", dt.datetime(2024, 1, 2, 6), 200, body)], FEED_PAYLOADS)
+    rows = {(r.value, r.timestamp, r.time_until_update) for r in payloads.ingest_sentiment_payloads(landed).collect()}
+    assert rows == {("50.0", "1700000000", None), ("-7", "A 1.0", None)}
+
+
 def test_ingestion_plan_stops_at_first_missing_feed_and_restarts_cleanly(spark, landed, scratch):
     plan = {(r.run_at, r.feed): (r.loaded, r.rows_loaded) for r in ingestion.ingestion_plan(landed).collect()}
     assert plan[("r1", "markets")] == (True, 2) and plan[("r1", "global")] == (True, 1)
@@ -145,6 +172,31 @@ def test_incremental_staging_survives_a_stop_and_equals_batch_staging(spark, dat
     assert _rows(event_streams.read_staged_events(spark, f"{scratch}/staged")) == _rows(product.stg_events(raw))
 
 
+def test_replayed_batch_does_not_merge_with_a_half_replaced_table(spark, scratch):
+    # two made-up events of one user and day, staged one after the other
+    at = dt.datetime(2024, 1, 2, 6)
+    rows = [{"event_id": e, "user_id": "u1", "event_name": "page_viewed", "timestamp": at + dt.timedelta(minutes=k),
+             "_ingested_at": at} for k, e in enumerate("ab")]
+    batches = [spark.createDataFrame([tuple(r.get(f) for f in TRACK_EVENTS.fieldNames())], TRACK_EVENTS) for r in rows]
+    for k, batch in enumerate(batches):
+        event_streams.merge_staged_batch(spark, batch, f"{scratch}/staged", f"{scratch}/state", k, buckets=1)
+    # the second batch runs again on a table that has lost what it held
+    event_streams.merge_staged_batch(spark, batches[1], f"{scratch}/emptied", f"{scratch}/state", 1, buckets=1)
+    assert [r.event_id for r in event_streams.read_staged_events(spark, f"{scratch}/emptied").orderBy("event_id").collect()] == ["a", "b"]
+
+
+def test_event_in_two_landed_files_counts_once(spark, data_root, scratch):
+    raw = raw_table(spark, f"{data_root}/odd", "track_events").where(F.col("event_id").isNotNull()).limit(50)
+    results = []
+    for copies in (1, 2):
+        for part in range(copies):
+            raw.coalesce(1).write.parquet(f"{scratch}/landing{copies}/load_date=2024-01-0{part + 1}")
+        event_streams.hourly_counts_stream(spark, _stream(spark, f"{scratch}/landing{copies}", TRACK_EVENTS, 1),
+                                           f"{scratch}/state{copies}").awaitTermination()
+        results.append(_rows(event_streams.finalize_hourly_counts(spark, f"{scratch}/state{copies}")))
+    assert results[0] and results[0] == results[1]
+
+
 def test_order_merge_equals_current_state_whatever_the_batches(spark, data_root, scratch):
     raw = raw_table(spark, f"{data_root}/odd", "shop_orders")
     _land(spark, raw, f"{scratch}/landing")
