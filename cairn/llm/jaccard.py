@@ -4,8 +4,10 @@ Two sets with a Jaccard similarity of at least the threshold must share one of t
 tokens of any order of all tokens. The first order gives candidate pairs, by a join on those
 prefix tokens; a pair goes on to verification only if its prefixes meet under every other order
 too. Each order puts the most frequent tokens last, so that passages which many documents share
-don't make pairs of them. The first order also puts shingles of rare words before those of
-frequent words, which unrelated documents share by chance.
+don't make pairs of them. Counting all shingles would cost more than the join, so only a fixed
+part of them is counted, a little more than prefixes hold, and the first order starts with that
+part. Within it, shingles of rare words come before those of frequent words, which unrelated
+documents share by chance.
 
 Pairs inside a group of near copies are not all listed. Documents with equal sets are one node.
 Each prefix token first links its documents to one of them, the hub. After that, only pairs that
@@ -19,29 +21,33 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.llm.runs import RAREST, frequent_runs, word_rarity
+from cairn.llm.runs import RAREST, is_counted, repeated_runs, word_rarity
 from cairn.llm.storage import stored
 from cairn.llm.words import Words, annotate, lists, mix
 from cairn.operators.graph import connected_components
 
 ORDERS = 3
 _TOP = np.uint64(1 << 63)
-_RARITY_BITS = 6
+_UNCOUNTED = np.uint64(1 << 62)
+_RARITY_BITS = 5
 
 
 class _Order:
-    """The first order of all shingles of ``size`` words: by frequency, then by how rare their words are."""
+    """The first order of all shingles of ``size`` words: frequent ones last, those that were not
+    counted before them, and the others first; then by how rare their words are."""
 
-    def __init__(self, docs: DataFrame, size: int):
-        self.size, self.frequent, self.rarity = size, frequent_runs(docs, size, lower=True), word_rarity(docs, lower=True)
+    def __init__(self, docs: DataFrame, size: int, percent: int):
+        self.size, self.counted = size, min(128, (100 - percent) * 2)
+        self.frequent, self.rarity = repeated_runs(docs, size, True, self.counted), word_rarity(docs, lower=True)
 
     def tokens(self, hashes: np.ndarray, at: np.ndarray, runs: np.ndarray) -> np.ndarray:
         """Numbers that sort in this order, for the runs that start at the given words."""
         rarity = self.rarity[(hashes >> np.uint64(48)).astype(np.int64)].astype(np.uint64)
         total = sum(rarity[at + k] for k in range(self.size))
         common = (np.uint64(RAREST * self.size) - total) * np.uint64((1 << _RARITY_BITS) - 1) // np.uint64(RAREST * self.size)
-        return (np.where(self.frequent.holds(runs), _TOP, np.uint64(0)) | (common << np.uint64(63 - _RARITY_BITS))
-                | (runs >> np.uint64(1 + _RARITY_BITS)))
+        return (np.where(self.frequent.holds(runs), _TOP, np.uint64(0))
+                | np.where(is_counted(runs, self.counted), np.uint64(0), _UNCOUNTED)
+                | (common << np.uint64(62 - _RARITY_BITS)) | (runs >> np.uint64(2 + _RARITY_BITS)))
 
 
 def _sort_in_texts(tokens: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +132,7 @@ class _Join:
     def __init__(self, docs: DataFrame, size: int, percent: int, key: str, text: str):
         self.docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
         self.percent = percent
-        self.order = docs.sparkSession.sparkContext.broadcast(_Order(self.docs, size))
+        self.order = docs.sparkSession.sparkContext.broadcast(_Order(self.docs, size, percent))
         filters = "".join(f", filter{k} array<int>" for k in range(1, ORDERS))
         order = self.order
         self.sketches = stored(

@@ -7,10 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cairn.llm.storage import stored
 from cairn.llm.words import Words, text_slices
 
 _HELD = 4_000_000
 _LEAST = 4
+_SEVERAL = 8
 
 
 class FrequentRuns:
@@ -30,17 +32,13 @@ class FrequentRuns:
         return found
 
 
-def frequent_runs(docs: DataFrame, size: int, lower: bool, text: str = "text", most: int = 100_000) -> FrequentRuns:
-    """About the ``most`` most frequent runs of ``size`` words, counted over all documents.
-
-    Each task drops runs that it has met fewer than four times among some millions, so the counts
-    are lower bounds. They only serve to put frequent runs last in an order of all runs, for which
-    any fixed choice gives right results; ``most`` bounds what the driver and the tasks hold.
-    """
+def _run_counts(docs: DataFrame, size: int, lower: bool, text: str, counted: int = 0) -> DataFrame:
+    """How often runs occur: exact for those that :func:`is_counted` tells, a lower bound for the
+    others, which a task reports only when it meets them four times among some millions."""
     def count(held: list[np.ndarray]) -> pa.RecordBatch:
         runs, counts = np.unique(np.concatenate(held), return_counts=True)
-        often = counts >= _LEAST
-        return pa.RecordBatch.from_arrays([pa.array(runs[often].view(np.int64)), pa.array(counts[often])], ["run", "n"])
+        told = (counts >= _LEAST) | is_counted(runs, counted)
+        return pa.RecordBatch.from_arrays([pa.array(runs[told].view(np.int64)), pa.array(counts[told])], ["run", "n"])
 
     def run(batches):
         held, n = [], 0
@@ -56,10 +54,41 @@ def frequent_runs(docs: DataFrame, size: int, lower: bool, text: str = "text", m
             yield count(held)
 
     counts = docs.select(F.col(text).alias("text")).mapInArrow(run, "run bigint, n bigint")
-    top = counts.groupBy("run").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "run").limit(most).select("run").collect()
+    return counts.groupBy("run").agg(F.sum("n").alias("n"))
+
+
+def is_counted(runs: np.ndarray, counted: int) -> np.ndarray:
+    """Whether runs belong to the ``counted`` parts in 128 of all runs, by the last bits of their hash."""
+    return (runs & np.uint64(127)) < np.uint64(counted)
+
+
+def frequent_runs(docs: DataFrame, size: int, lower: bool, text: str = "text", most: int = 100_000) -> FrequentRuns:
+    """About the ``most`` most frequent runs of ``size`` words, counted over all documents.
+
+    The counts are lower bounds. They only serve to put frequent runs last in an order of all runs,
+    for which any fixed choice gives right results; ``most`` bounds what the driver and the tasks hold.
+    """
+    top = _run_counts(docs, size, lower, text).orderBy(F.desc("n"), "run").limit(most).select("run").collect()
     return FrequentRuns(np.array([r["run"] for r in top], np.int64).view(np.uint64))
 
 
+def repeated_runs(docs: DataFrame, size: int, lower: bool, counted: int, text: str = "text", most: int = 1_000_000) -> FrequentRuns:
+    """Runs of ``size`` words that occur eight times and more, the most frequent ones if over ``most``.
+
+    The ``counted`` parts in 128 of all runs are counted exactly, the others as in :func:`frequent_runs`.
+    """
+    level = F.floor(F.log2("n") * 8).cast("int")
+    counts = stored(_run_counts(docs, size, lower, text, counted).where(F.col("n") >= _SEVERAL).select("run", level.alias("level")), "runs")
+    least, held = 0, 0
+    for row in counts.groupBy("level").count().orderBy(F.desc("level")).collect():
+        held += row["count"]
+        if held > most:
+            least = row["level"] + 1
+            break
+    top = counts.where(F.col("level") >= least).select("run").toArrow()
+    return FrequentRuns(top.column("run").to_numpy().view(np.uint64))
+
+
 _BUCKETS = 1 << 16
 RAREST = 15
 
