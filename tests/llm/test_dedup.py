@@ -6,6 +6,7 @@ from collections import Counter
 from cairn.llm.jaccard import similar_documents
 from cairn.llm.lines import remove_repeated_lines
 from cairn.llm.passages import remove_repeated_passages
+from cairn.llm.runs import repeated_runs
 
 WORDS = re.compile("[^\x20\x09-\x0d]+")
 
@@ -31,6 +32,13 @@ def test_similar_documents_of_nothing(no_docs):
     assert similar_documents(no_docs).collect() == []
 
 
+def test_repeated_runs_count_across_tasks(spark):
+    texts = ["a b"] * 40 + ["c d"] * 8 + ["e f"] * 7
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(20)
+    assert len(repeated_runs(docs, 2, True, counted=128).hashes) == 2
+    assert len(repeated_runs(docs, 2, True, counted=128, most=1).hashes) == 1
+
+
 def test_passages_match_brute_force(docs, rows):
     first, window = {}, 50
     for key, text, *_ in rows:
