@@ -4,6 +4,9 @@ A linear support vector machine for each family tells it from all others. Within
 family, one machine for each pair of languages separates the two, and the language that wins
 most of its pairs is taken. The features are the shares of a text's letter triples, hashed to a
 fixed number of slots; digits, punctuation and case don't count.
+
+The machines choose between the languages they have learnt, whatever the text. Whether a text is in
+any of them at all is told by how likely its letter triples are in each.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cairn.llm.linear import fit_linear, mean_features, mean_scores, sample_features, squared_hinge
 from cairn.llm.words import annotate, flat_bytes
@@ -123,3 +127,78 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
         return [pa.array(names, pa.string()), pa.array(scores)]
 
     return annotate(docs, "lang_pred string, score double", lambda: predict, text)
+
+
+# A short text says little, so each text counts as if it had this many more triples of usual likelihood.
+_USUAL_TRIPLES = 10
+# Texts of two languages or with long codes in them lie a little below all texts that set a limit.
+_SLACK = 1.5
+
+
+@dataclass(frozen=True)
+class LanguageProfiles:
+    languages: list[str]
+    shares: np.ndarray
+    """Logarithm of each slot's share, one column for each language."""
+    usual: np.ndarray
+    """The median likelihood of a language's own texts."""
+    limits: np.ndarray
+    """The least likelihood at which a text passes as one of the language."""
+
+    def fits(self, texts: pa.Array, names: list[str | None]) -> np.ndarray:
+        """Whether each text passes as one of a known language, or the language named for it has no profile."""
+        found = _likelihoods(texts, self.shares)
+        passes = _steadied(found[:, :-1], found[:, -1:], self.usual) >= self.limits
+        return passes.any(axis=1) | np.array([name not in self.languages for name in names], bool)
+
+
+def _likelihoods(texts: pa.Array, shares: np.ndarray) -> np.ndarray:
+    """The mean logarithm of each text's triple shares in each language, and the number of triples."""
+    offsets, at, slots = _triples(texts)
+    return np.column_stack((mean_scores(offsets, at, slots, shares), np.diff(np.searchsorted(at, offsets))))
+
+
+def _steadied(likelihood: np.ndarray, n: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    return (likelihood * n + usual * _USUAL_TRIPLES) / (n + _USUAL_TRIPLES)
+
+
+def train_language_profiles(docs: DataFrame, labels: DataFrame, per_language: int = 300, judged: int = 10_000,
+                            lost: float = 0.0001, key: str = "doc_id", text: str = "text") -> LanguageProfiles:
+    """Learn the triples of each language, and how well a text of the language fits at least.
+
+    ``labels`` is that of ``train_language_model``. The profiles come from at most ``per_language``
+    texts of each language among two thirds of the labelled rows. The limits come from at most
+    ``judged`` texts of each language among the other third, without those that another language
+    fits better, as their labels are doubtful: a limit lies half as far again from their median as the
+    lowest of them, not counting the share ``lost``. Raise that share when more texts have a label but
+    are in none of the known languages.
+    """
+    apart = F.crc32(F.col(key).cast("string")) % 3 == 1
+    x, label = sample_features(docs, labels.where(~apart), per_language, _features, key, text)
+    languages = sorted(set(label))
+    if not languages:  # nothing to compare with
+        return LanguageProfiles([], np.zeros((x.shape[1], 0)), np.zeros(0), np.zeros(0))
+    shares = np.log(np.stack([0.99 * x[label == name].mean(axis=0) + 0.01 / x.shape[1] for name in languages], axis=1))
+    found, label = sample_features(docs, labels.where(apart), judged, lambda texts: _likelihoods(texts, shares), key, text)
+    best, kept, usual, limits = found[:, :-1].argmax(axis=1), [], [], []
+    for k, name in enumerate(languages):
+        own = found[(label == name) & (best == k) & (found[:, -1] > 0)].astype(np.float64)
+        if len(own):
+            median = np.median(own[:, k])
+            lowest = np.quantile(_steadied(own[:, k], own[:, -1], median), lost, method="lower")
+            kept.append(k)
+            usual.append(median)
+            limits.append(median - _SLACK * (median - lowest))
+    return LanguageProfiles([languages[k] for k in kept], shares[:, kept], np.array(usual), np.array(limits))
+
+
+def check_language(docs: DataFrame, profiles: LanguageProfiles, language: str = "lang_pred", text: str = "text") -> DataFrame:
+    """Add ``fits``: whether each text passes as one of a known language.
+
+    Any of them counts, so that a text whose language was mistaken for another stays. A text without
+    letters fits, and so does one whose column ``language`` names a language without a profile.
+    An input column of that name is replaced.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(profiles)
+    return annotate(docs, "fits boolean", lambda: lambda part: [
+        pa.array(shared.value.fits(part.column(text), part.column(language).to_pylist()))], text)

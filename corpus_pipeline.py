@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from cairn.llm.bpe import encode_text
 from cairn.llm.contamination import find_benchmark_passages
 from cairn.llm.jaccard import similar_documents
-from cairn.llm.language import UNDETERMINED, identify_language, train_language_model
+from cairn.llm.language import (
+    UNDETERMINED,
+    check_language,
+    identify_language,
+    train_language_model,
+    train_language_profiles,
+)
 from cairn.llm.lines import remove_repeated_lines
 from cairn.llm.queries import corpus_table
 from cairn.llm.storage import stored
@@ -23,10 +29,11 @@ MIN_LANGUAGE_SCORE = 0.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those that no language accepts; set ``lang`` to the prediction."""
-    model = train_language_model(docs, docs.select("doc_id", F.col("lang").alias("label")))
+    """Drop documents without letters and those in none of the labelled languages; set ``lang`` to the prediction."""
+    labels = docs.select("doc_id", F.col("lang").alias("label"))
+    model, profiles = train_language_model(docs, labels), train_language_profiles(docs, labels)
     found = identify_language(docs, model).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    return check_language(found, profiles).where("fits").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

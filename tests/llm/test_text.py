@@ -13,6 +13,7 @@ from cairn.llm.contamination import find_benchmark_passages
 from cairn.llm.language import identify_language, train_language_model
 from cairn.llm.licences import TEMPLATES, find_licences
 from cairn.llm.quality import apply_quality_rules, train_quality_model
+from corpus_pipeline import keep_known_languages
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TOKENS = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -69,6 +70,20 @@ def test_language_of_odd_texts(docs, no_docs):
     assert {r["lang_pred"] for r in identify_language(docs, untrained).collect()} == {"und"}
 
 
+def test_texts_in_no_known_language_are_dropped(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    # texts made up for the test: Finnish, Polish, Russian, program code and random letters
+    odd = ["Aamulla tori avataan varhain ja ihmiset tulevat tyhjien kassien kanssa ostamaan leipää, hedelmiä ja juustoa.",
+           "Rano targ otwiera się wcześnie, a ludzie przychodzą z pustymi torbami, aby kupić chleb, owoce i ser.",
+           "Утром рынок открывается рано, и люди приходят с пустыми сумками, чтобы купить хлеб и сыр.",
+           "for (int i = 0; i < xs.size(); i++) { buf[i] = fn(xs[i]) ^ 0xff; } if (!buf) return NULL; #include <stdio.h>",
+           "qzx vkjw pfgh xxqj wvbk zzrt jqpl mkwx vvfz hqjk bxcz wqpk jjvx zkqf pxwv gqzj"]
+    added = spark.createDataFrame([(-k, t, None, "web", len(t)) for k, t in enumerate(odd, 1)], docs.schema)
+    kept = {r["doc_id"] for r in keep_known_languages(spark, docs.unionByName(added), "").select("doc_id").collect()}
+    assert not {k for k in kept if k < 0}
+    assert len(kept) >= 0.995 * docs.where("text rlike '[a-zA-Z]'").select("doc_id").distinct().count()
+
+
 def test_quality_on_held_out_labels(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
