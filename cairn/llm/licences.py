@@ -1,9 +1,11 @@
 """Find licence texts and notices in documents by the Dice coefficient of word bigrams.
 
-A template is compared with the stretch of its own length that begins at each line. Texts and
-templates are normalised to lower-case words without punctuation. A stretch that the end of the
-text leaves too short, or that holds too few words of the template's bigrams, can't reach the
-threshold and is never compared.
+A template is compared with the stretch of its own length that begins at each word. Texts and
+templates are normalised to lower-case words without punctuation. A stretch that begins before a
+bigram foreign to the template is never better than the one that begins a word later, so only those
+that begin with one of its bigrams count. Of these, one that the end of the text leaves too short, or
+that holds too few of the template's bigrams, can't reach the threshold or the best match so far and
+is never compared.
 """
 
 from __future__ import annotations
@@ -75,24 +77,25 @@ class LicenceTemplates:
         if len(runs):
             runs[words.text[1:] != words.text[:-1]] = 0
         met = np.flatnonzero(np.isin(runs, self.every))
-        breaks = np.concatenate((words.offsets[:-1], np.flatnonzero(words.data == 0x0A)))
-        lines = np.unique(np.searchsorted(words.starts, breaks))
-        lines = lines[lines < len(words.starts)]
         found: dict[tuple[int, str], tuple[float, int]] = {}
         for name, size, bigrams, known in zip(self.names, self.words, self.bigrams, self.known, strict=True):
             total = bigrams.total()
             if not total:
                 continue
             hits = met[np.isin(runs[met], known)]
-            ends = np.minimum(lines + size, words.first[words.text[lines] + 1])
-            own = ends - lines - 1
-            common = np.searchsorted(hits, ends - 1) - np.searchsorted(hits, lines)
-            bound = 2 * np.minimum(np.minimum(own, total), common)
-            for k in np.flatnonzero((own > 0) & (bound >= self.threshold * (own + total))).tolist():
-                score = 2 * (Counter(runs[lines[k] : ends[k] - 1].tolist()) & bigrams).total() / (int(own[k]) + total)
-                place = int(words.text[lines[k]]), name
-                match = score, -int(lines[k] - words.first[place[0]])
-                if score >= self.threshold and match > found.get(place, (0.0, 0)):
+            ends = np.minimum(hits + size, words.first[words.text[hits] + 1])
+            own = ends - hits - 1
+            common = np.searchsorted(hits, ends - 1) - np.arange(len(hits))
+            bound = 2 * np.minimum(np.minimum(own, total), common) / (own + total)
+            likely = np.flatnonzero(bound >= self.threshold)
+            for k in likely[np.argsort(-bound[likely], kind="stable")].tolist():
+                place = int(words.text[hits[k]]), name
+                best = found.get(place, (0.0, 0))
+                if bound[k] < best[0]:
+                    continue
+                score = 2 * (Counter(runs[hits[k] : ends[k] - 1].tolist()) & bigrams).total() / (int(own[k]) + total)
+                match = score, -int(hits[k] - words.first[place[0]])
+                if score >= self.threshold and match > best:
                     found[place] = match
         rows = sorted(found)
         matches = pa.StructArray.from_arrays([

@@ -106,3 +106,9 @@ def test_licences(spark):
              (5, "Licensed under the Apache License Version 2.1")]
     found = {r["id"]: [(m["licence"], m["word"]) for m in r["licences"]] for r in find_licences(spark.createDataFrame(texts, "id int, text string")).collect()}
     assert found == {1: [("MIT", 2)], 2: [("all-rights-reserved", 0)], 3: [], 4: [], 5: [("Apache-2.0", 0)]}
+
+
+def test_licences_within_a_line(spark):
+    texts = [(1, "Copyright 2020 Acme. All rights reserved."), (2, "A page about stones. Released under the MIT License."), (3, f"x {TEMPLATES['ISC'][0]} y")]
+    found = {r["id"]: [tuple(m) for m in r["licences"]] for r in find_licences(spark.createDataFrame(texts, "id int, text string")).collect()}
+    assert found == {1: [("all-rights-reserved", 1.0, 3)], 2: [("MIT", 1.0, 4)], 3: [("ISC", 1.0, 1)]}
