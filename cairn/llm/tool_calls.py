@@ -120,7 +120,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
 
     Returns ``conversation``, ``call_id``, ``layer``, ``turn`` (of the call; ordering by layer and
     turn puts every call after those it needs), ``status``, ``problem`` and ``record``. The status
-    is ``linked``, ``invalid`` (arguments, with the first problem), ``circular``, ``unanswered`` or
+    is ``linked``, ``invalid`` (arguments, with the first problem; a reference to a call that the
+    conversation lacks is one), ``circular``, ``unanswered`` or
     ``orphan`` (a result without a call). ``record`` is null unless there is a call with JSON arguments.
 
     When an identifier is used again in a conversation, its earliest call and result count. Rows
@@ -132,6 +133,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str,
     results = results.where(named).groupBy(*key).agg(F.min(F.struct("turn", "result")).alias("answer"))
     checked = stored(annotate(calls, "canonical string, needs array<string>, problem string",
                               lambda: lambda part: _check(part, schemas), "arguments"), "calls")
+    ids = checked.select("conversation", F.col("call_id").alias("need"))
+    missing = (checked.select(*key, F.explode("needs").alias("need")).join(ids, ["conversation", "need"], "left_anti")
+               .groupBy(*key).agg(F.concat(F.lit("refers to no call: "), F.min("need")).alias("missing")))
+    checked = checked.join(missing, key, "left").withColumn("problem", F.coalesce("problem", "missing"))
     linked = checked.join(_layers(checked), key, "left").join(results, key, "full")
     linked = linked.select(*key, "layer", "turn", "name", "canonical", "problem", "answer", F.col("answer.result").alias("result"), "needs")
     status = (F.when(F.col("needs").isNull(), "orphan").when(F.col("problem").isNotNull(), "invalid")

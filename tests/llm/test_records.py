@@ -39,3 +39,13 @@ def test_tool_calls(spark):
         (1, "a"): (0, "linked"), (1, "b"): (1, "linked"), (1, "c"): (2, "linked"), (1, "d"): (None, "circular"), (1, "e"): (None, "circular"),
         (1, "g"): (0, "invalid"), (1, "h"): (0, "invalid"), (1, "i"): (0, "invalid"), (2, "a"): (0, "unanswered"), (1, "z"): (None, "orphan")}
     assert found[1, "a"]["record"] == '{"arguments":{"b":1,"q":"é"},"id":"a","name":"f","result":"R"}'
+
+
+def test_reference_to_a_missing_call(spark):
+    # chat turns made up for the test
+    calls = [(1, 1, "a", "f", '{"q": {"$result": "gone"}}'), (1, 3, "b", "f", '{"q": {"$result": "a"}}')]
+    found = link_tool_calls(
+        spark.createDataFrame(calls, "conversation int, turn int, call_id string, name string, arguments string"),
+        spark.createDataFrame([(1, 2, "a", "R"), (1, 4, "b", "S")], "conversation int, turn int, call_id string, result string"), {"f": {}})
+    assert {r["call_id"]: (r["status"], r["problem"]) for r in found.collect()} == {
+        "a": ("invalid", "refers to no call: gone"), "b": ("linked", None)}
