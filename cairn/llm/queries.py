@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from cairn.llm.bpe import decode_ids, encode_text
 from cairn.llm.contamination import find_benchmark_passages
+from cairn.llm.divergence import source_divergence
 from cairn.llm.jaccard import similar_documents
 from cairn.llm.language import identify_language, train_language_model
 from cairn.llm.licences import find_licences
 from cairn.llm.lines import remove_repeated_lines
 from cairn.llm.passages import remove_repeated_passages
 from cairn.llm.quality import apply_quality_rules, train_quality_model
+from cairn.llm.shards import balanced_shards
 from cairn.llm.warc import archive_pages, page_key
+from cairn.llm.whitening import fit_whitening, whiten_vectors
 from cairn.session import configure, new_run_folder
 
 
@@ -98,3 +101,25 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences and notices that every document holds, with their scores."""
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     return find_licences(docs).select("doc_id", F.size("licences").cast("long").alias("n_licences"), "licences")
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word use of every source lies from the other sources of its language, and in which terms."""
+    return source_divergence(corpus_table(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 40 contiguous shards of nearly equal size."""
+    found = balanced_shards(corpus_table(spark, data_dir, "documents"), 40)
+    return found.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
+                        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding on the 16 components that explain most of the variance."""
+    rows = corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(rows)
+    found = whiten_vectors(rows, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.get(F.lit(model.explained.tolist()).cast("array<double>"), F.col("at"))
+    return found.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                        explained.alias("explained"), F.lit(model.identity_error).alias("identity_error"))

@@ -75,6 +75,8 @@ SPACED = _byte_class(lambda b: b != 0x20 and not 0x09 <= b <= 0x0D)
 """Word bytes where only ASCII white space separates words."""
 ALPHANUMERIC = _byte_class(lambda b: b >= 0x80 or chr(b).isalnum())
 """Word bytes where every ASCII character but letters and digits separates words."""
+ALPHABETIC = _byte_class(lambda b: b >= 0x80 or chr(b).isalpha())
+"""Word bytes where every ASCII character but letters separates words."""
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
