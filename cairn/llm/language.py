@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.llm.linear import fit_linear, mean_features, mean_scores, sample_features, squared_hinge
+from cairn.llm.linear import fit_linear, followed, mean_features, mean_scores, sample_features, squared_hinge
 from cairn.llm.words import annotate, flat_bytes
 
 UNDETERMINED = "und"
@@ -43,9 +43,11 @@ _LETTERS = np.array([b if b >= 0x80 else ord(chr(b).lower()) if chr(b).isalpha()
 def _triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text offsets, and the position and slot of each byte triple around a letter."""
     data, offsets = flat_bytes(texts)
-    codes = np.concatenate(([0], _LETTERS[data], [0])).astype(np.uint32)
-    at = np.flatnonzero(codes[1:-1])
-    triples = (codes[at] << np.uint32(16)) | (codes[at + 1] << np.uint32(8)) | codes[at + 2]
+    letters = _LETTERS[data]
+    at = np.flatnonzero(letters)
+    before = np.append(np.uint32(0), letters)[:-1]
+    before[offsets[:-1][offsets[1:] > offsets[:-1]]] = 0
+    triples = (before[at] << np.uint32(16)) | (letters[at] << np.uint32(8)) | followed(letters, offsets)[at]
     return offsets, at, (triples * np.uint32(0x9E3779B1)) >> np.uint32(32 - _SLOT_BITS)
 
 
@@ -61,11 +63,11 @@ class LanguageModel:
     """One column for each family, then one for each pair."""
     intercepts: np.ndarray
 
-    def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def predict(self, triples: tuple[np.ndarray, np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The language of each text and a score from 0 to 1. The score is the lesser confidence
         of the two steps; below 0.5, no family accepts the text."""
-        margins = mean_scores(*_triples(texts), self.weights) + self.intercepts
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        margins = mean_scores(*triples, self.weights) + self.intercepts
+        names, scores = np.full(len(margins), UNDETERMINED, object), np.zeros(len(margins))
         if not self.families:
             return names, scores
         sure = 1 / (1 + np.exp(-4 * np.clip(margins, -10, 10)))
@@ -112,23 +114,6 @@ def _has_letter(texts: pa.Array) -> np.ndarray:
     return np.array([any(map(str.isalpha, t)) if t else False for t in texts.to_pylist()], bool)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1), judged on each whole text.
-
-    A null text, or one without any letter, is ``und`` with score 0, and so is every text when
-    the model has seen no language. Input columns of these names are replaced.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def predict(part: pa.RecordBatch) -> list[pa.Array]:
-        names, scores = shared.value.predict(part.column(text))
-        silent = ~_has_letter(part.column(text))
-        names[silent], scores[silent] = UNDETERMINED, 0.0
-        return [pa.array(names, pa.string()), pa.array(scores)]
-
-    return annotate(docs, "lang_pred string, score double", lambda: predict, text)
-
-
 # A short text says little, so each text counts as if it had this many more triples of usual likelihood.
 _USUAL_TRIPLES = 10
 # Texts of two languages or with long codes in them lie a little below all texts that set a limit.
@@ -145,16 +130,16 @@ class LanguageProfiles:
     limits: np.ndarray
     """The least likelihood at which a text passes as one of the language."""
 
-    def fits(self, texts: pa.Array, names: list[str | None]) -> np.ndarray:
+    def fits(self, triples: tuple[np.ndarray, np.ndarray, np.ndarray], names: np.ndarray) -> np.ndarray:
         """Whether each text passes as one of a known language, or the language named for it has no profile."""
-        found = _likelihoods(texts, self.shares)
+        found = _likelihoods(triples, self.shares)
         passes = _steadied(found[:, :-1], found[:, -1:], self.usual) >= self.limits
         return passes.any(axis=1) | np.array([name not in self.languages for name in names], bool)
 
 
-def _likelihoods(texts: pa.Array, shares: np.ndarray) -> np.ndarray:
+def _likelihoods(triples: tuple[np.ndarray, np.ndarray, np.ndarray], shares: np.ndarray) -> np.ndarray:
     """The mean logarithm of each text's triple shares in each language, and the number of triples."""
-    offsets, at, slots = _triples(texts)
+    offsets, at, slots = triples
     return np.column_stack((mean_scores(offsets, at, slots, shares), np.diff(np.searchsorted(at, offsets))))
 
 
@@ -179,7 +164,7 @@ def train_language_profiles(docs: DataFrame, labels: DataFrame, per_language: in
     if not languages:  # nothing to compare with
         return LanguageProfiles([], np.zeros((x.shape[1], 0)), np.zeros(0), np.zeros(0))
     shares = np.log(np.stack([0.99 * x[label == name].mean(axis=0) + 0.01 / x.shape[1] for name in languages], axis=1))
-    found, label = sample_features(docs, labels.where(apart), judged, lambda texts: _likelihoods(texts, shares), key, text)
+    found, label = sample_features(docs, labels.where(apart), judged, lambda texts: _likelihoods(_triples(texts), shares), key, text)
     best, kept, usual, limits = found[:, :-1].argmax(axis=1), [], [], []
     for k, name in enumerate(languages):
         own = found[(label == name) & (best == k) & (found[:, -1] > 0)].astype(np.float64)
@@ -192,13 +177,24 @@ def train_language_profiles(docs: DataFrame, labels: DataFrame, per_language: in
     return LanguageProfiles([languages[k] for k in kept], shares[:, kept], np.array(usual), np.array(limits))
 
 
-def check_language(docs: DataFrame, profiles: LanguageProfiles, language: str = "lang_pred", text: str = "text") -> DataFrame:
-    """Add ``fits``: whether each text passes as one of a known language.
+def identify_language(docs: DataFrame, model: LanguageModel, profiles: LanguageProfiles | None = None, text: str = "text") -> DataFrame:
+    """Add ``lang_pred`` and ``score`` (0 to 1), judged on each whole text.
 
-    Any of them counts, so that a text whose language was mistaken for another stays. A text without
-    letters fits, and so does one whose column ``language`` names a language without a profile.
-    An input column of that name is replaced.
+    A null text, or one without any letter, is ``und`` with score 0, and so is every text when
+    the model has seen no language. With ``profiles``, add ``fits`` as well: whether the text passes as
+    one of a known language. Any of them counts, so that a text whose language was mistaken for
+    another fits. So do texts without letters and those whose predicted language has no profile.
+    Input columns of these names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(profiles)
-    return annotate(docs, "fits boolean", lambda: lambda part: [
-        pa.array(shared.value.fits(part.column(text), part.column(language).to_pylist()))], text)
+    shared = docs.sparkSession.sparkContext.broadcast((model, profiles))
+
+    def predict(part: pa.RecordBatch) -> list[pa.Array]:
+        model, profiles = shared.value
+        triples = _triples(part.column(text))
+        names, scores = model.predict(triples)
+        silent = ~_has_letter(part.column(text))
+        names[silent], scores[silent] = UNDETERMINED, 0.0
+        fits = [pa.array(profiles.fits(triples, names))] if profiles else []
+        return [pa.array(names, pa.string()), pa.array(scores), *fits]
+
+    return annotate(docs, "lang_pred string, score double" + (", fits boolean" if profiles else ""), lambda: predict, text)

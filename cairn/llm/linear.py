@@ -53,45 +53,61 @@ def sample_features(docs: DataFrame, labels: DataFrame, per_label: int,
                     features: Callable[[pa.Array], np.ndarray], key: str, text: str) -> tuple[np.ndarray, np.ndarray]:
     """Features and labels of at most ``per_label`` rows for each label.
 
-    ``labels`` holds ``key`` and ``label``. The rows come in a scrambled but fixed order of their
-    keys, and the features are those of whole texts, so the driver holds a bounded number of
-    vectors of a fixed size. Rows without a key, label or text are left out.
+    ``labels`` holds ``key`` and ``label``. The rows are those with the smallest hashes of their keys
+    and come in the order of these, whatever the partitioning. The features are those of whole
+    texts, so the driver holds a bounded number of vectors of a fixed size. Rows without a key, label
+    or text are left out.
     """
-    at = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("key"), "key"))
-    chosen = (labels.select(F.col(key).alias("key"), F.col("label").cast("string"))
-              .where(F.col("key").isNotNull() & F.col("label").isNotNull()).withColumn("at", at)
-              .where(F.col("at") <= per_label).select("key", "label").distinct())
+    known = (labels.select(F.col(key).alias("key"), F.col("label").cast("string").alias("label"))
+             .where(F.col("key").isNotNull() & F.col("label").isNotNull())
+             .withColumn("place", F.shiftrightunsigned(F.xxhash64("key"), 1)))
+    # A first cut at twice the share that is needed keeps the rows of a frequent label out of one task.
+    share = (2 * per_label + 100) / F.count(F.lit(1))
+    limits = known.groupBy("label").agg((F.least(F.lit(1.0), share) * float(1 << 63)).alias("limit"))
+    at = F.row_number().over(Window.partitionBy("label").orderBy("place", "key"))
+    chosen = (known.join(limits, "label").where(F.col("place") <= F.col("limit")).withColumn("at", at)
+              .where(F.col("at") <= per_label).select("key", "label", "place").distinct())
 
     def run(batches):
         for batch in batches:
             for part in text_slices(batch, "text"):
-                for label, row in zip(part.column("label").to_pylist(), features(part.column("text")), strict=True):
+                names, places = part.column("label").to_pylist(), part.column("place").to_pylist()
+                for label, place, row in zip(names, places, features(part.column("text")), strict=True):
                     at = np.flatnonzero(row).astype(np.int32)
                     yield pa.RecordBatch.from_pydict(
-                        {"label": [label], "at": [at.tobytes()], "value": [row[at].astype(np.float32).tobytes()]})
+                        {"label": [label], "place": [place], "at": [at.tobytes()], "value": [row[at].astype(np.float32).tobytes()]})
 
     found = (docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.length("text") > 0)
-             .join(F.broadcast(chosen), "key").select("label", "text")
-             .mapInArrow(run, "label string, at binary, value binary").collect())
+             .join(F.broadcast(chosen), "key").select("label", "place", "text")
+             .mapInArrow(run, "label string, place bigint, at binary, value binary").collect())
+    found.sort(key=lambda row: (row["place"], row["label"], row["at"], row["value"]))
     x = np.zeros((len(found), features(pa.array([""])).shape[1]), np.float32)
     for row, vector in zip(found, x, strict=True):
         vector[np.frombuffer(row["at"], np.int32)] = np.frombuffer(row["value"], np.float32)
     return x, np.array([row["label"] for row in found], object)
 
 
+def followed(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The value after each one, or 0 at the end of its text. ``offsets`` are where texts begin."""
+    after = np.zeros_like(values)
+    after[:-1] = values[1:]
+    after[offsets[1:][offsets[1:] > offsets[:-1]] - 1] = 0
+    return after
+
+
 def mean_features(offsets: np.ndarray, at: np.ndarray, slots: np.ndarray, size: int) -> np.ndarray:
     """Share of each text's features that fall into each of ``size`` slots. ``at`` is the byte
     position of each feature and ``offsets`` where texts begin."""
-    first = np.searchsorted(at, offsets)
-    counts = np.diff(first)
+    counts = np.diff(np.searchsorted(at, offsets))
     rows = np.repeat(np.arange(len(counts)), counts)
     x = np.bincount(rows * size + slots, minlength=len(counts) * size).reshape(len(counts), size)
     return x / np.maximum(counts, 1)[:, None]
 
 
 def mean_scores(offsets: np.ndarray, at: np.ndarray, slots: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """``mean_features(...) @ weights`` without building the features."""
-    first = np.searchsorted(at, offsets)
-    sums = np.zeros((len(at) + 1, weights.shape[1]))
-    np.cumsum(weights[slots], axis=0, out=sums[1:])
-    return (sums[first[1:]] - sums[first[:-1]]) / np.maximum(np.diff(first), 1)[:, None]
+    """``mean_features(...) @ weights`` without building the features. Each text is summed on its
+    own, so its score doesn't depend on the texts beside it."""
+    counts = np.diff(np.searchsorted(at, offsets))
+    rows = np.repeat(np.arange(len(counts)), counts)
+    sums = [np.bincount(rows, column[slots], len(counts)) for column in np.ascontiguousarray(weights.T)]
+    return np.stack(sums, axis=1) / np.maximum(counts, 1)[:, None] if sums else np.zeros((len(counts), 0))

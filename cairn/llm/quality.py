@@ -1,8 +1,8 @@
 """Quality rules: fixed limits on repetition and length, then a calibrated classifier.
 
-The classifier is a logistic regression over hashed words and hashed byte triples. It is fitted
-on labelled rows, its scores are turned into probabilities on rows kept apart from the fit, and
-a document is kept when its probability reaches a fixed threshold.
+The classifier is a logistic regression over hashed words, word pairs and byte triples. It
+is fitted on labelled rows, its scores are turned into probabilities on rows kept apart from the fit,
+and a document is kept when its probability reaches a fixed threshold.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cairn.llm.linear import fit_linear, logistic, mean_features, mean_scores, sample_features
+from cairn.llm.linear import fit_linear, followed, logistic, mean_features, mean_scores, sample_features
 from cairn.llm.words import Words, annotate, hash_spans, mix, per_text
 
 MIN_WORDS = 20
@@ -28,14 +28,16 @@ _SLOT_BITS = 12
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
-def _slots(words: Words, hashes: np.ndarray) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
-    """Offsets, positions and slots of the words and of the byte triples of each text."""
-    data = np.concatenate((words.data.astype(np.uint32), np.zeros(2, np.uint32)))
-    triples = (data[:-2] << np.uint32(16)) | (data[1:-1] << np.uint32(8)) | data[2:]
-    return (
+def _slots(words: Words, hashes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Offsets, positions and slots of the words, the word pairs and the byte triples of each text."""
+    first, pairs = words.runs(hashes, 2)
+    second = followed(words.data, words.offsets)
+    triples = sum(b.astype(np.uint32) << np.uint32(s) for b, s in ((words.data, 16), (second, 8), (followed(second, words.offsets), 0)))
+    return [
         (words.offsets, words.starts, (hashes >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)),
+        (words.offsets, words.starts[first], (pairs >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)),
         (words.offsets, np.arange(len(words.data)), (triples * np.uint32(0x9E3779B1)) >> np.uint32(32 - _SLOT_BITS)),
-    )
+    ]
 
 
 def _features(texts: pa.Array) -> np.ndarray:
@@ -52,9 +54,8 @@ class QualityModel:
     """The probability of a score s is 1 / (1 + exp(-(slope * s + shift)))."""
 
     def probability(self, words: Words, hashes: np.ndarray) -> np.ndarray:
-        half = 1 << _SLOT_BITS
-        of_words, of_triples = _slots(words, hashes)
-        score = mean_scores(*of_words, self.weights[:half, None]) + mean_scores(*of_triples, self.weights[half:, None])
+        parts = zip(_slots(words, hashes), self.weights.reshape(-1, 1 << _SLOT_BITS, 1), strict=True)
+        score = sum(mean_scores(*slots, weights) for slots, weights in parts)
         return 1 / (1 + np.exp(-np.clip(self.slope * (score[:, 0] + self.intercept) + self.shift, -50, 50)))
 
 
@@ -67,11 +68,10 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, per_label: int = 150
     """
     x, label = sample_features(docs, labels, per_label, _features, key, text)
     good = label == "1"
-    order = np.lexsort((mix(x.sum(axis=1).astype(np.float64).view(np.uint64)), good))
     held = np.zeros(len(x), bool)
-    held[order[::4]] = True
+    held[np.argsort(good, kind="stable")[::4]] = True
     if min(good[held].sum(), (~good[held]).sum(), good[~held].sum(), (~good[~held]).sum()) == 0:
-        return QualityModel(np.zeros(2 << _SLOT_BITS), 0.0, 0.0, 50.0)
+        return QualityModel(np.zeros(3 << _SLOT_BITS), 0.0, 0.0, 50.0)
     weights, intercept = fit_linear(x[~held], good[~held], logistic)
     score = (x[held] @ weights + intercept)[:, None]
     slope, shift = fit_linear(score, good[held], logistic)

@@ -36,3 +36,11 @@ def docs(spark, rows):
 @pytest.fixture(scope="session")
 def no_docs(spark):
     return spark.createDataFrame([], SCHEMA)
+
+
+@pytest.fixture()
+def scratch_folder(spark):
+    """A fresh folder for tables that a test writes."""
+    from cairn.session import new_run_folder
+
+    return new_run_folder(spark, "llm_tests")
