@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairn.operators.graph import connected_components
+from cairn.operators.slices import attach_latest
 from cairn.plans.product import retention_from_profiles, user_profiles
 
 USER_PREFIX, DEVICE_PREFIX = "0", "1"
@@ -64,3 +65,20 @@ def retention_stitched(staged: DataFrame, track_events: DataFrame) -> DataFrame:
         "node", row_node())
     with_person = rows.join(mapping, "node")
     return retention_from_profiles(user_profiles(with_person, user="person", with_months=True), "person")
+
+
+def anonymous_event_attribution(track_events: DataFrame, identify_calls: DataFrame) -> DataFrame:
+    """Give each anonymous event to the user who was logged in on its device at the time.
+
+    That is the user of the device's latest login up to the event. Events before a device's first
+    login go to the user who then logs in. People who share a device stay apart, which
+    ``identity_stitching`` doesn't attempt.
+    """
+    events = track_events.where(F.col("user_id").isNull() & F.col("anonymous_id").isNotNull()).select("event_id", "anonymous_id", "timestamp")
+    logins = identify_calls.groupBy("anonymous_id", F.col("identified_at").alias("timestamp")).agg(F.min_by("user_id", "call_id").alias("login"))
+    found = attach_latest(events, logins, "anonymous_id", "timestamp", "login")
+    login = F.coalesce("latest", F.when(F.col("timestamp").isNotNull(), F.col("first")))
+    return found.select(
+        "event_id", "anonymous_id", "timestamp",
+        F.when(F.col("latest").isNotNull(), "logged_in").when(login.isNotNull(), "before_login").otherwise("unknown").alias("attribution"),
+        login["login"].alias("attributed_user_id"), login["timestamp"].alias("identified_at"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators.dedup import latest_load
-from cairn.plans import builds, commerce, identity, ingestion, market, product
+from cairn.plans import builds, commerce, identity, ingestion, market, product, reconciliation
 from cairn.session import configure, new_run_folder
 from cairn.sources.sinks import read_published, replace_table
 from cairn.sources.tables import raw_table
@@ -460,3 +460,21 @@ def sentiment_next_day_move(spark, data_dir):
 
 def revenue_daily_by_line(spark, data_dir):
     return commerce.revenue_daily_by_line(_transactions(spark, data_dir))
+
+
+# ---- sessions, attribution and reconciliation ------------------------------------------------
+
+def user_sessions(spark, data_dir):
+    (e,) = _raw(spark, data_dir, "track_events")
+    return product.user_sessions(e)
+
+
+def anonymous_event_attribution(spark, data_dir):
+    return identity.anonymous_event_attribution(*_raw(spark, data_dir, "track_events", "identify_calls"))
+
+
+def order_charge_reconciliation(spark, data_dir):
+    o, card, checkout, customers = _raw(spark, data_dir, "shop_orders", "card_charges", "checkout_charges", "card_customers")
+    staged = {name: commerce.stg_charges(commerce.charges_current(c)) for name, c in (("card_charges", card), ("checkout_charges", checkout))}
+    return reconciliation.order_charge_reconciliation(
+        commerce.stg_orders(commerce.orders_current(o)), reconciliation.charges_of_sources(**staged), customers)

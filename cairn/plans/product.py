@@ -19,6 +19,7 @@ from cairn.functions.time import month_index, month_start, months_between_starts
 from cairn.operators.cleaning import milestone_flags
 from cairn.operators.dedup import top_row_per_key
 from cairn.operators.quality import check_accepted_values, check_not_null
+from cairn.operators.slices import seconds_between, sessions
 from cairn.operators.topk import top_k_per_group
 
 STG_EVENTS_COLUMNS = [
@@ -370,3 +371,21 @@ def check_not_null_unified_user(staged: DataFrame) -> DataFrame:
 def check_accepted_event_names(staged: DataFrame) -> DataFrame:
     """Clean names outside the taxonomy, with counts (the accepted-values check's violations)."""
     return check_accepted_values(staged, "event_name_clean", CLEAN_EVENT_NAMES)
+
+
+# ---- sessions --------------------------------------------------------------------------------
+
+SESSION_GAP_SECONDS = 30 * 60
+
+
+def user_sessions(raw: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Each user's events in sessions that end when more than ``gap_seconds`` pass without one.
+
+    Deliveries that repeat an event differ only in columns that aren't read here, so dropping equal
+    rows leaves each event once, as in the staged events."""
+    events = resolve_events(raw).select(*EVENT_KEY)
+    named = {"page_views": "page_viewed", "card_taps": "nfc_tap", "purchases": "purchase"}
+    counts = {"events": F.lit(True), **{column: F.col("event_name_clean") == name for column, name in named.items()}}
+    return sessions(events, "unified_user_id", "timestamp", gap_seconds, counts).select(
+        "unified_user_id", "session_start", "session_end",
+        seconds_between("session_start", "session_end").alias("duration_seconds"), *counts)

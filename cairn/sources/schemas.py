@@ -68,6 +68,17 @@ CARD_CHARGES = _struct(
     ("failure_code", S), ("failure_message", S), ("created", S), ("_ingested_at", TS),
 )
 
+FX_DIRECT_QUOTES = FX_QUOTES
+
+IDENTIFY_CALLS = _struct(
+    ("call_id", S), ("user_id", S), ("anonymous_id", S), ("method", S), ("identified_at", TS), ("_ingested_at", TS),
+)
+
+# The shop's checkout exports charges without payment intents, subscriptions and invoices; those columns read as NULL.
+CHECKOUT_CHARGES = CARD_CHARGES
+
+CARD_CUSTOMERS = _struct(("customer_id", S), ("shop_customer_id", S))
+
 RAW_TABLES: dict[str, T.StructType] = {
     "asset_quotes": ASSET_QUOTES,
     "fx_quotes": FX_QUOTES,
@@ -77,6 +88,10 @@ RAW_TABLES: dict[str, T.StructType] = {
     "track_events": TRACK_EVENTS,
     "shop_orders": SHOP_ORDERS,
     "card_charges": CARD_CHARGES,
+    "fx_direct_quotes": FX_DIRECT_QUOTES,
+    "identify_calls": IDENTIFY_CALLS,
+    "checkout_charges": CHECKOUT_CHARGES,
+    "card_customers": CARD_CUSTOMERS,
 }
 
 # ---- landed payload shapes ------------------------------------------------------------------

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 RAW_TABLES = ["asset_quotes", "fx_quotes", "sentiment_readings", "global_snapshots", "feed_payloads",
-              "track_events", "shop_orders", "card_charges"]
+              "track_events", "shop_orders", "card_charges", "identify_calls", "checkout_charges", "card_customers"]
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
