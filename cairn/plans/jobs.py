@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators.dedup import latest_load
-from cairn.plans import builds, commerce, identity, ingestion, market, product, reconciliation
+from cairn.plans import builds, commerce, identity, ingestion, market, product, profile_sync, reconciliation, revenue_close
 from cairn.session import configure, new_run_folder
 from cairn.sources.sinks import read_published, replace_table
 from cairn.sources.tables import raw_table
@@ -478,3 +478,31 @@ def order_charge_reconciliation(spark, data_dir):
     staged = {name: commerce.stg_charges(commerce.charges_current(c)) for name, c in (("card_charges", card), ("checkout_charges", checkout))}
     return reconciliation.order_charge_reconciliation(
         commerce.stg_orders(commerce.orders_current(o)), reconciliation.charges_of_sources(**staged), customers)
+
+
+# ---- figures and batches that are written once -----------------------------------------------
+
+def monthly_revenue_close(spark, data_dir, root: str | None = None):
+    """Close the months that have ended since the last run under ``root`` and report all restatements."""
+    o, c = _raw(spark, data_dir, "shop_orders", "card_charges")
+    return revenue_close.monthly_revenue_close(spark, o, c, root or new_run_folder(spark, "revenue_close"))
+
+
+def profile_sync_batches(spark, data_dir, root: str | None = None):
+    """Write the profile batches of all days since the last run under ``root`` and return all batches."""
+    (e,) = _raw(spark, data_dir, "track_events")
+    root = root or new_run_folder(spark, "profile_sync")
+    profile_sync.sync_profiles(spark, e, root)
+    return profile_sync.profile_batches(spark, root)
+
+
+# ---- runs in sequence ------------------------------------------------------------------------
+
+def asset_listing_churn(spark, data_dir):
+    (a,) = _raw(spark, data_dir, "asset_quotes")
+    return market.asset_listing_churn(a)
+
+
+def market_index_by_run(spark, data_dir):
+    (a,) = _raw(spark, data_dir, "asset_quotes")
+    return market.market_index_by_run(a)

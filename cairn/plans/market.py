@@ -525,3 +525,54 @@ def sentiment_next_day_move(sentiment_readings: DataFrame, global_snapshots: Dat
         "close_total_market_cap_usd",
         (F.try_divide(F.col("__next"), F.col("close_total_market_cap_usd")) * 100.0 - 100.0).alias("next_day_change_pct"),
     )
+
+
+# ---- runs in sequence ------------------------------------------------------------------------
+
+def _numbered_runs(asset_quotes: DataFrame) -> DataFrame:
+    """One row for each run, with its number from 1 and the run after it. Windows over all runs stay
+    small, as they see a run once and not its listings."""
+    by_run = Window.orderBy("ingested_at")
+    return asset_quotes.select("ingested_at").distinct().select(
+        "ingested_at", F.row_number().over(by_run).cast("long").alias("run"), F.lead("ingested_at").over(by_run).alias("next_run"))
+
+
+def asset_listing_churn(asset_quotes: DataFrame) -> DataFrame:
+    """Every run in which an asset enters or leaves the listing, and for how many runs it was away.
+
+    An entry looks back and an exit looks ahead, so both ends of an absence carry the same number.
+    It is null for an asset not listed before, or not again."""
+    listed = distinct_rows(asset_quotes.select("id", "ingested_at", "market_cap_rank")).join(_numbered_runs(asset_quotes), "ingested_at")
+    by_run = Window.partitionBy("id").orderBy("run")
+    since = F.col("run") - F.lag("run").over(by_run) - 1
+    until = F.lead("run").over(by_run) - F.col("run") - 1
+    seen = listed.withColumn("since", since).withColumn("until", until)
+
+    def change(name: str, run: str, absent: str, possible: Column) -> Column:
+        changed = possible & (F.col(absent).isNull() | (F.col(absent) > 0))
+        return F.when(changed, F.struct(F.col(run).alias("ingested_at"), F.lit(name).alias("change"), F.col(absent).alias("runs_absent")))
+
+    changes = F.array(change("entered", "ingested_at", "since", F.col("run") > 1), change("left", "next_run", "until", F.col("next_run").isNotNull()))
+    return seen.select("id", "market_cap_rank", F.explode(F.array_compact(changes)).alias("c")).select(
+        "c.ingested_at", F.col("id").alias("coin_id"), "c.change", "market_cap_rank", "c.runs_absent")
+
+
+def market_index_by_run(asset_quotes: DataFrame, size: int = 10, start: float = 100.0) -> DataFrame:
+    """A chained index of the ``size`` largest assets, weighted by market cap.
+
+    Each run's growth is that of the assets ranked in the run before and priced in both, so assets
+    that come and go don't move the index."""
+    def usable(c: str) -> Column:
+        return (F.col(c) > 0) & (F.col(c) < float("inf"))  # NaN is greater than infinity
+
+    quotes = distinct_rows(asset_quotes.select("id", "ingested_at", "market_cap_rank", "market_cap", "current_price"))
+    runs = _numbered_runs(asset_quotes)
+    before = quotes.where((F.col("market_cap_rank") <= size) & usable("market_cap") & usable("current_price")).join(runs, "ingested_at").select(
+        "id", F.col("next_run").alias("ingested_at"), F.col("market_cap").alias("weight"), F.col("current_price").alias("price_before"))
+    growth = before.join(quotes.where(usable("current_price")).select("id", "ingested_at", "current_price"), ["id", "ingested_at"]).groupBy("ingested_at").agg(
+        F.count(F.lit(1)).alias("members"),
+        (F.sum(F.col("weight") * F.col("current_price") / F.col("price_before")) / F.sum("weight")).alias("growth_factor"))
+    factor = F.coalesce("growth_factor", F.lit(1.0))
+    level = start * F.exp(F.sum(F.log(factor)).over(Window.orderBy("ingested_at").rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.join(growth, "ingested_at", "left").select(
+        "ingested_at", F.coalesce("members", F.lit(0)).cast("long").alias("members"), factor.alias("growth_factor"), level.alias("index_level"))
