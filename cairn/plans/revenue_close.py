@@ -27,10 +27,10 @@ def known_at_month_end(versions: DataFrame, key: str, created: Column, version:
     A record whose versions name different months is judged at the end of each.
     """
     own = versions.withColumn("__own", month_start(created))
-    every = own.withColumn("__month", F.explode(F.collect_set("__own").over(Window.partitionBy(key))))
+    every = own.withColumn("__months", F.collect_set("__own").over(Window.partitionBy(key))).withColumn("__month", F.explode("__months"))
     in_time = every.where(months & (F.col("_ingested_at") < F.add_months("__month", 1).cast("timestamp")))
     latest = top_row_per_key(in_time, [key, "__month"], [version.desc_nulls_last()])
-    return latest.where(F.col("__own") == F.col("__month")).drop("__own", "__month")
+    return latest.where(F.col("__own") == F.col("__month")).drop("__own", "__month", "__months")
 
 
 def _transactions(orders: DataFrame, charges: DataFrame) -> DataFrame:
