@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators.dedup import latest_load
-from cairn.plans import builds, commerce, identity, ingestion, market, product, profile_sync, reconciliation, revenue_close
+from cairn.plans import builds, commerce, identity, ingestion, market, product, profile_sync, reconciliation, return_scores, revenue_close
 from cairn.session import configure, new_run_folder
 from cairn.sources.sinks import read_published, replace_table
 from cairn.sources.tables import raw_table
@@ -496,6 +496,12 @@ def profile_sync_batches(spark, data_dir, root: str | None = None):
     return profile_sync.profile_batches(spark, root)
 
 
+def user_return_scores(spark, data_dir, root: str | None = None):
+    """Score all users; the model and its quality on test users are kept under ``root``."""
+    (e,) = _raw(spark, data_dir, "track_events")
+    return return_scores.user_return_scores(spark, e, root or new_run_folder(spark, "return_scores"))
+
+
 # ---- runs in sequence ------------------------------------------------------------------------
 
 def asset_listing_churn(spark, data_dir):
