@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cairn.functions.bands import as_column
+from cairn.functions.json_numbers import number_as_sent
 
 # Event-name taxonomy: raw spellings (matched after lower-casing, without trimming) and the
 # clean name each maps to. Anything else, NULL included, is the default.
@@ -60,12 +61,15 @@ def _is_scalar_text_or_number(type_name: Column) -> Column:
     return (type_name == "STRING") | type_name.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | type_name.startswith("DECIMAL")
 
 
-def text_property(variant: Column, field: str) -> Column:
+def text_property(variant: Column, field: str, document: Column | str | None = None) -> Column:
     """A top-level JSON field as text when it is a string or a number, else NULL (objects,
-    arrays, booleans, JSON null, absent fields and unparsable documents)."""
-    type_name = _field_type(variant, field)
-    return F.when(_is_scalar_text_or_number(type_name),
-                  F.try_variant_get(variant, f"$.{field}", "string"))
+    arrays, booleans, JSON null, absent fields and unparsable documents). Given the ``document``
+    from which the variant was parsed, a number keeps the text that it has there."""
+    type_name, text = _field_type(variant, field), F.try_variant_get(variant, f"$.{field}", "string")
+    if document is None:
+        return F.when(_is_scalar_text_or_number(type_name), text)
+    number = number_as_sent(as_column(document), field, F.try_variant_get(variant, f"$.{field}", "double"))
+    return F.when(type_name == "STRING", text).when(_is_scalar_text_or_number(type_name), F.coalesce(number, text))
 
 
 def numeric_property(variant: Column, field: str) -> Column:

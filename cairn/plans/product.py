@@ -46,7 +46,7 @@ def extract_properties(df: DataFrame) -> DataFrame:
     """Typed fields of the JSON properties; the document is parsed once per row."""
     v = F.col("__props")
     parsed = df.withColumn("__props", parsed_properties("properties"))
-    fields: list[Column] = [text_property(v, f).alias(name) for name, f in TEXT_PROPERTIES.items()]
+    fields: list[Column] = [text_property(v, f, "properties").alias(name) for name, f in TEXT_PROPERTIES.items()]
     fields += [numeric_property(v, f).alias(name) for name, f in NUMERIC_PROPERTIES.items()]
     return parsed.select("*", *fields).drop("__props")
 

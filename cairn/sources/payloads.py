@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cairn.functions.json_numbers import number_as_sent
 from cairn.operators.cleaning import stamp_ingestion
 from cairn.operators.dedup import top_row_per_key
-from cairn.sources.schemas import ASSET_FIELDS, SENTIMENT_PAYLOAD
+from cairn.sources.schemas import ASSET_FIELDS, SENTIMENT_FIELDS
 
 REQUESTED_CURRENCIES = ["ZAR", "GBP", "EUR", "AUD"]
 FEEDS_IN_ORDER = ["markets", "sentiment", "fx", "global"]
@@ -50,10 +51,12 @@ def _typed(v: Column, path: str, dtype: T.DataType) -> Column:
     return F.when(_is_number(t), F.try_variant_get(v, path, dtype.simpleString()))
 
 
-def _scalar_text(v: Column, path: str, text: Column) -> Column:
-    """A JSON string as is, a JSON number as the ``text`` that was sent, else NULL."""
-    t = _type_of(v, path)
-    return F.when(t == "STRING", F.try_variant_get(v, path, "string")).when(_is_number(t), text)
+def _scalar_text(v: Column, field: str, document: Column, place: Column) -> Column:
+    """A JSON string as is, a JSON number as the text that was sent, else NULL. ``v`` is the
+    element at ``place`` of a list in the ``document``."""
+    t, text = _type_of(v, f"$.{field}"), F.try_variant_get(v, f"$.{field}", "string")
+    number = number_as_sent(document, field, F.try_variant_get(v, f"$.{field}", "double"), place)
+    return F.when(t == "STRING", text).when(_is_number(t), F.coalesce(number, text))
 
 
 def _elements(v: Column, path: str = "$") -> Column:
@@ -129,16 +132,13 @@ def classify_sentiment_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def ingest_sentiment_payloads(payloads: DataFrame) -> DataFrame:
-    """One raw sentiment row per element of ``data`` of each counted response. A Variant keeps the
-    value of a number but not how it was written, so number texts are read from the response (with any exponent written out)."""
+    """One raw sentiment row per element of ``data`` of each counted response, numbers with the text
+    that was sent."""
     counted = counted_responses(classify_sentiment_payloads(payloads))
     elements = stamp_ingestion(counted, F.col("run_at")).select(
-        "ingested_at", F.from_json("payload", SENTIMENT_PAYLOAD)["data"].alias("__texts"),
-        F.posexplode(_elements(F.col("__v"), "$.data")).alias("__at", "__e"),
-    )
-    fields = [f.name for f in SENTIMENT_PAYLOAD["data"].dataType.elementType.fields]
-    e, texts = F.col("__e"), F.get("__texts", F.col("__at"))
-    return elements.select(*[_scalar_text(e, f"$.{name}", texts[name]).alias(name) for name in fields], "ingested_at")
+        "ingested_at", "payload", F.posexplode(_elements(F.col("__v"), "$.data")).alias("__at", "__e"))
+    texts = [_scalar_text(F.col("__e"), name, F.col("payload"), F.col("__at")).alias(name) for name in SENTIMENT_FIELDS]
+    return elements.select(*texts, "ingested_at")
 
 
 # ---- fx --------------------------------------------------------------------------------------

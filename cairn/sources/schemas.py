@@ -31,10 +31,10 @@ FX_QUOTES = _struct(
     ("base_currency", S), ("target_currency", S), ("rate", D), ("date", S), ("ingested_at", S)
 )
 
-SENTIMENT_READINGS = _struct(
-    ("value", S), ("value_classification", S), ("timestamp", S), ("time_until_update", S),
-    ("ingested_at", S),
-)
+# Fields of a day's sentiment, all read as text.
+SENTIMENT_FIELDS = ["value", "value_classification", "timestamp", "time_until_update"]
+
+SENTIMENT_READINGS = _struct(*[(name, S) for name in SENTIMENT_FIELDS], ("ingested_at", S))
 
 GLOBAL_SNAPSHOTS = _struct(
     ("active_cryptocurrencies", L), ("total_market_cap_usd", D), ("total_volume_usd", D),
@@ -93,19 +93,3 @@ RAW_TABLES: dict[str, T.StructType] = {
     "checkout_charges": CHECKOUT_CHARGES,
     "card_customers": CARD_CUSTOMERS,
 }
-
-# ---- landed payload shapes ------------------------------------------------------------------
-
-# markets: a JSON array of asset objects (extra fields such as image and roi are ignored).
-MARKETS_PAYLOAD = T.ArrayType(_struct(*ASSET_FIELDS))
-
-# sentiment: {"name", "data": [{"value", "value_classification", "timestamp",
-# "time_until_update"}], "metadata"}; scalars are read as text.
-SENTIMENT_PAYLOAD = _struct(
-    ("data", T.ArrayType(_struct(
-        ("value", S), ("value_classification", S), ("timestamp", S), ("time_until_update", S)
-    )))
-)
-
-# fx: {"base", "date", "time_last_updated", "rates": {code: rate}}.
-FX_PAYLOAD = _struct(("date", S), ("rates", T.MapType(S, D)))

@@ -198,3 +198,12 @@ def test_properties_with_repeated_keys_and_type_suffixes(spark):
     parsed = spark.createDataFrame(rows, "p string").select(parsed_properties("p").alias("v"))
     found = parsed.select(text_property(F.col("v"), "page"), numeric_property(F.col("v"), "revenue")).collect()
     assert [tuple(r) for r in found] == [("/a", None), (None, None), (None, 12.5), (None, 3.0)]
+
+
+def test_numbers_keep_the_text_they_were_sent_with(spark):
+    configure(spark)
+    # made-up documents; in the third the same name holds another number further down
+    rows = ['{"page": 50.0}', '{"page":1e3}', '{"page" : -7.10E-2, "context": {"page": 5}}', '{"page": "1e3"}', '{"page": 12}', '{"p\\u0061ge": 2.50}']
+    docs = spark.createDataFrame([(r,) for r in rows], "p string").select("p", parsed_properties("p").alias("v"))
+    found = [r[0] for r in docs.select(text_property(F.col("v"), "page", "p")).collect()]
+    assert found[:5] == ["50.0", "1e3", "-7.10E-2", "1e3", "12"] and float(found[5]) == 2.5

@@ -118,10 +118,10 @@ def test_payloads_with_other_elements_than_objects_hide_no_good_response(spark):
 
 def test_sentiment_numbers_keep_their_text(spark):
     # a made-up response
-    body = '{"data": [{"value": 50.0, "timestamp": 1700000000, "time_until_update": true}, {"value": -7, "timestamp": "\\u0041 1.0"}]}'
+    body = '{"data": [{"value": 50.0, "timestamp": 1700000000, "time_until_update": true}, {"value": -7, "timestamp": "\\u0041 1.0"}, {"value": 1e3}, {"value": 1000}]}'
     landed = spark.createDataFrame([(1, "sentiment", "r1", dt.datetime(2024, 1, 2, 6), 200, body)], FEED_PAYLOADS)
     rows = {(r.value, r.timestamp, r.time_until_update) for r in payloads.ingest_sentiment_payloads(landed).collect()}
-    assert rows == {("50.0", "1700000000", None), ("-7", "A 1.0", None)}
+    assert rows == {("50.0", "1700000000", None), ("-7", "A 1.0", None), ("1e3", None, None), ("1000", None, None)}
 
 
 def test_ingestion_plan_stops_at_first_missing_feed_and_restarts_cleanly(spark, landed, scratch):
