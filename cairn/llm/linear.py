@@ -22,31 +22,41 @@ def squared_hinge(margin: np.ndarray) -> np.ndarray:
     return np.minimum(margin - 1, 0) * 2
 
 
+_COLUMNS = 1024
+
+
 def fit_linear(x: np.ndarray, positive: np.ndarray, slope: Callable[[np.ndarray], np.ndarray],
-               penalty: float = 1e-3, steps: int = 300) -> tuple[np.ndarray, float]:
+               penalty: float = 1e-3, steps: int = 300, rows: np.ndarray | None = None) -> tuple[np.ndarray, float]:
     """Weights and intercept of the classifier with the least loss, both classes weighing the
     same, found by accelerated gradient descent. Deterministic.
 
     The weights are always a mix of the rows, so the descent runs on one number for each row and
-    needs only the products of all pairs of rows.
+    needs only the products of all pairs of rows. ``rows`` picks the rows of ``x`` to fit on;
+    these are read some columns at a time, so ``x`` is never copied.
     """
+    rows = np.arange(len(x)) if rows is None else np.flatnonzero(rows)
+    positive = positive[rows]
     sign = np.where(positive, 1.0, -1.0)
     share = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum()))
-    scale = (1 / (np.sqrt((x**2).mean(axis=0)) * np.sqrt(x.shape[1]) + 1e-3)).astype(np.float32)
-    z = x * scale
-    products = (z @ z.T).astype(np.float64) + 1
-    norm, size = 1.0, np.ones(len(x))
+    products, scales = np.ones((len(rows), len(rows))), []
+    for at in range(0, x.shape[1], _COLUMNS):
+        z = x[rows, at : at + _COLUMNS]
+        scales.append((1 / (np.sqrt((z**2).mean(axis=0)) * np.sqrt(x.shape[1]) + 1e-3)).astype(np.float32))
+        z = z * scales[-1]
+        products += z @ z.T
+    norm, size = 1.0, np.ones(len(rows))
     for _ in range(20):
         size = share * (products @ size)
         norm = np.linalg.norm(size) or 1.0
         size /= norm
     rate = 1 / (2 * norm + penalty)
-    parts, ahead = np.zeros(len(x)), np.zeros(len(x))
+    parts, ahead = np.zeros(len(rows)), np.zeros(len(rows))
     for k in range(steps):
         step = ahead - rate * (share * sign * slope(sign * (products @ ahead)) + penalty * ahead)
         ahead = step + k / (k + 3) * (step - parts)
         parts = step
-    return (parts @ z) * scale, float(parts.sum())
+    weights = [(parts @ (x[rows, k * _COLUMNS : (k + 1) * _COLUMNS] * scale)) * scale for k, scale in enumerate(scales)]
+    return np.concatenate(weights), float(parts.sum())
 
 
 def sample_features(docs: DataFrame, labels: DataFrame, per_label: int,

@@ -72,7 +72,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, per_label: int = 150
     held[np.argsort(good, kind="stable")[::4]] = True
     if min(good[held].sum(), (~good[held]).sum(), good[~held].sum(), (~good[~held]).sum()) == 0:
         return QualityModel(np.zeros(3 << _SLOT_BITS), 0.0, 0.0, 50.0)
-    weights, intercept = fit_linear(x[~held], good[~held], logistic)
+    weights, intercept = fit_linear(x, good, logistic, rows=~held)
     score = (x[held] @ weights + intercept)[:, None]
     slope, shift = fit_linear(score, good[held], logistic)
     return QualityModel(weights, intercept, max(0.0, float(slope[0])), shift)
