@@ -62,14 +62,28 @@ def is_counted(runs: np.ndarray, counted: int) -> np.ndarray:
     return (runs & np.uint64(127)) < np.uint64(counted)
 
 
+def _most_frequent(counts: DataFrame, most: int) -> FrequentRuns:
+    """The runs with the highest counts, at most ``most`` of them. Counts are taken in steps of a
+    twelfth, and a step that would exceed the number is left out, so the driver fetches only what it keeps."""
+    level = F.floor(F.log2("n") * 8).cast("int")
+    counts = stored(counts.select("run", level.alias("level")), "runs")
+    least, held = 0, 0
+    for row in counts.groupBy("level").count().orderBy(F.desc("level")).collect():
+        held += row["count"]
+        if held > most:
+            least = row["level"] + 1
+            break
+    top = counts.where(F.col("level") >= least).select("run").toArrow()
+    return FrequentRuns(top.column("run").to_numpy().view(np.uint64))
+
+
 def frequent_runs(docs: DataFrame, size: int, lower: bool, text: str = "text", most: int = 100_000) -> FrequentRuns:
-    """About the ``most`` most frequent runs of ``size`` words, counted over all documents.
+    """The most frequent runs of ``size`` words, at most ``most`` of them, counted over all documents.
 
     The counts are lower bounds. They only serve to put frequent runs last in an order of all runs,
     for which any fixed choice gives right results; ``most`` bounds what the driver and the tasks hold.
     """
-    top = _run_counts(docs, size, lower, text).orderBy(F.desc("n"), "run").limit(most).select("run").collect()
-    return FrequentRuns(np.array([r["run"] for r in top], np.int64).view(np.uint64))
+    return _most_frequent(_run_counts(docs, size, lower, text), most)
 
 
 def repeated_runs(docs: DataFrame, size: int, lower: bool, counted: int, text: str = "text", most: int = 1_000_000) -> FrequentRuns:
@@ -77,16 +91,7 @@ def repeated_runs(docs: DataFrame, size: int, lower: bool, counted: int, text: s
 
     The ``counted`` parts in 128 of all runs are counted exactly, the others as in :func:`frequent_runs`.
     """
-    level = F.floor(F.log2("n") * 8).cast("int")
-    counts = stored(_run_counts(docs, size, lower, text, counted).where(F.col("n") >= _SEVERAL).select("run", level.alias("level")), "runs")
-    least, held = 0, 0
-    for row in counts.groupBy("level").count().orderBy(F.desc("level")).collect():
-        held += row["count"]
-        if held > most:
-            least = row["level"] + 1
-            break
-    top = counts.where(F.col("level") >= least).select("run").toArrow()
-    return FrequentRuns(top.column("run").to_numpy().view(np.uint64))
+    return _most_frequent(_run_counts(docs, size, lower, text, counted).where(F.col("n") >= _SEVERAL), most)
 
 
 _BUCKETS = 1 << 16
