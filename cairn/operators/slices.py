@@ -90,3 +90,36 @@ def attach_latest(rows: DataFrame, facts: DataFrame, key: str, time: str, fact:
     so_far = Window.partitionBy(key, _SLICE).orderBy(F.col("__at").asc_nulls_first(), "__kind").rowsBetween(Window.unboundedPreceding, 0)
     found = mixed.select(key, _SLICE, "__kind", "__row", *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in ("latest", "first")])
     return found.where("__kind = 2").dropDuplicates([key, _SLICE, "__row"]).select("__row.*", "latest", "first")
+
+
+def tallies_at(probes: DataFrame, facts: DataFrame, key: str, time: str, order: str, kind: str, kinds: list[str],
+               slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """Add to each probe what the facts of its key look like at its time.
+
+    The new columns are ``before``, how many facts of each of ``kinds`` lie before that time; ``last``,
+    the last of these facts; and ``next``, the first fact at or after it. Facts of one time go by
+    ``order``. ``probes`` hold ``key`` and ``time``, neither of them null.
+    """
+    fact = F.struct(time, order, kind)
+    marks = facts.select(key, time, _slice_of(time, slice_seconds).alias(_SLICE), fact.alias("__fact"), *[(F.col(kind) == k).cast("long").alias(k) for k in kinds])
+    row = F.struct(*[f"`{c}`" for c in probes.columns])
+    asked = probes.select(key, time, _slice_of(time, slice_seconds).alias(_SLICE), row.alias("__row"))
+
+    # What lies before and after each slice of a key.
+    sums = [F.coalesce(F.sum(k), F.lit(0)).alias(k) for k in kinds]
+    slices = marks.unionByName(asked.select(key, _SLICE), allowMissingColumns=True).groupBy(key, _SLICE).agg(
+        *sums, F.max("__fact").alias("__max"), F.min("__fact").alias("__min"))
+    by_slice = Window.partitionBy(key).orderBy(_SLICE)
+    past, future = by_slice.rowsBetween(Window.unboundedPreceding, -1), by_slice.rowsBetween(1, Window.unboundedFollowing)
+    around = slices.select(key, _SLICE, *[F.coalesce(F.sum(k).over(past), F.lit(0)).alias(f"__{k}") for k in kinds],
+                           F.max("__max").over(past).alias("__past"), F.min("__min").over(future).alias("__future"))
+
+    # Within a slice, a probe stands before the facts of its own time.
+    by_time = Window.partitionBy(key, _SLICE).orderBy(time, F.col("__row").isNull())
+    so_far, from_here = by_time.rowsBetween(Window.unboundedPreceding, 0), by_time.rowsBetween(0, Window.unboundedFollowing)
+    inside = marks.unionByName(asked, allowMissingColumns=True).select(
+        key, _SLICE, "__row", *[F.coalesce(F.sum(k).over(so_far), F.lit(0)).alias(k) for k in kinds],
+        F.max("__fact").over(so_far).alias("__last"), F.min("__fact").over(from_here).alias("__next")).where("__row is not null")
+    return inside.join(around, [key, _SLICE]).select(
+        "__row.*", F.struct(*[(F.col(k) + F.col(f"__{k}")).alias(k) for k in kinds]).alias("before"),
+        F.coalesce("__last", "__past").alias("last"), F.coalesce("__next", "__future").alias("next"))

@@ -7,13 +7,14 @@ record id; the ledger adds running totals through range-sliced prefix sums
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.money import exact_cents, minor_to_major, net_minor_to_major, safe_percentage
-from cairn.functions.time import instant, month_start
+from cairn.functions.time import instant, month_start, months_between_starts
 from cairn.operators.cleaning import (
     cast_columns, fill_defaults, filter_equals, filter_status, lowercase_columns, subscription_flag,
 )
@@ -99,8 +100,8 @@ def stg_charges(current: DataFrame) -> DataFrame:
 
 # ---- ledger ----------------------------------------------------------------------------------
 
-def conform_orders(orders: DataFrame) -> DataFrame:
-    """Paid orders as ledger rows."""
+def conform_orders(orders: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Paid orders as ledger rows, with the staged columns ``also`` added."""
     line, source = ORDER_LINE
     return filter_equals(orders, {"financial_status": "paid"}).select(
         F.col("order_id").alias("transaction_id"), "customer_id",
@@ -108,13 +109,13 @@ def conform_orders(orders: DataFrame) -> DataFrame:
         F.col("total_price").alias("gross_revenue"), F.col("total_discounts").alias("discounts"),
         (F.col("total_price") - F.col("total_discounts")).alias("net_revenue"),
         F.col("shipping_country").alias("country"), F.col("source_name").alias("acquisition_channel"),
-        F.col("order_created_at").alias("transaction_at"),
+        F.col("order_created_at").alias("transaction_at"), *also,
     )
 
 
-def conform_charges(charges: DataFrame) -> DataFrame:
-    """Succeeded charges as ledger rows; subscription and one-time charges differ only in
-    three tags, so one projection of one scan serves both lines."""
+def conform_charges(charges: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Succeeded charges as ledger rows, with the staged columns ``also`` added; subscription and
+    one-time charges differ only in three tags, so one projection of one scan serves both lines."""
     sub = F.col("is_subscription")
 
     def tag(i: int) -> F.Column:
@@ -126,7 +127,7 @@ def conform_charges(charges: DataFrame) -> DataFrame:
         F.col("net_amount_usd").alias("gross_revenue"), F.col("amount_refunded_usd").alias("discounts"),
         F.col("net_amount_usd").alias("net_revenue"),
         F.lit(None).cast("string").alias("country"), tag(2).alias("acquisition_channel"),
-        F.col("charge_created_at").alias("transaction_at"),
+        F.col("charge_created_at").alias("transaction_at"), *also,
     )
 
 
@@ -190,6 +191,34 @@ def customer_revenue_summary(ledger: DataFrame) -> DataFrame:
     )
 
 
+def customer_value_cohorts(ledger: DataFrame) -> DataFrame:
+    """What customers have spent, by the month of their first purchase and the months since.
+
+    Every cohort has a row for each month up to the ledger's last one, also where it spent nothing.
+    """
+    rows = ledger.where(F.col("customer_id").isNotNull() & F.col("revenue_month").isNotNull())
+    monthly = rows.groupBy("customer_id", "revenue_month").agg(F.sum(exact_cents("net_revenue")).alias("__cents"))
+    of_customer = monthly.withColumn("cohort_month", F.min("revenue_month").over(Window.partitionBy("customer_id")))
+    cells = of_customer.groupBy("cohort_month", "revenue_month").agg(
+        F.count(F.lit(1)).alias("__active"), F.coalesce(F.sum("__cents"), F.lit(0)).alias("__cents"))
+
+    # From here on there is at most one row for each pair of months.
+    by_month = Window.partitionBy("cohort_month").orderBy("revenue_month")
+    after_last = F.add_months(F.max("revenue_month").over(Window.partitionBy(F.lit(1))), 1)
+    until = F.coalesce(F.lead("revenue_month").over(by_month), after_last)
+    filled = cells.select(
+        "cohort_month", F.first("__active").over(by_month).alias("cohort_customers"), "__active", "__cents",
+        months_between_starts("revenue_month", "cohort_month").alias("__from"), months_between_starts(until, "revenue_month").alias("__gap"),
+    ).select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__gap") - 1)).alias("__nth"))
+    spent = F.when(F.col("__nth") == 0, F.col("__cents")).otherwise(0)
+    to_date = F.sum(spent).over(Window.partitionBy("cohort_month").orderBy("months_since_first")).cast("double")
+    return filled.withColumn("months_since_first", F.col("__from") + F.col("__nth")).select(
+        "cohort_month", "months_since_first", "cohort_customers",
+        F.when(F.col("__nth") == 0, F.col("__active")).otherwise(0).alias("active_customers"),
+        spent.cast("double").alias("revenue"), to_date.alias("cumulative_revenue"),
+        (to_date / F.col("cohort_customers")).alias("revenue_per_customer"))
+
+
 def order_value_percentiles(ledger: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of order value per month (rank error at most
     1/accuracy of the month's orders)."""

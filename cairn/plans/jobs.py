@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators.dedup import latest_load
-from cairn.plans import builds, commerce, identity, ingestion, market, product, profile_sync, reconciliation, return_scores, revenue_close
+from cairn.plans import (
+    alerts, builds, commerce, dollar_revenue, identity, ingestion, market, product, profile_sync, purchase_credit, reconciliation,
+    return_scores, revenue_close,
+)
 from cairn.session import configure, new_run_folder
 from cairn.sources.sinks import read_published, replace_table
 from cairn.sources.tables import raw_table
@@ -473,11 +476,40 @@ def anonymous_event_attribution(spark, data_dir):
     return identity.anonymous_event_attribution(*_raw(spark, data_dir, "track_events", "identify_calls"))
 
 
-def order_charge_reconciliation(spark, data_dir):
+def _staged_orders_and_charges(spark, data_dir):
+    """Staged orders, the staged charges of each log, and the customers of the card processor."""
     o, card, checkout, customers = _raw(spark, data_dir, "shop_orders", "card_charges", "checkout_charges", "card_customers")
     staged = {name: commerce.stg_charges(commerce.charges_current(c)) for name, c in (("card_charges", card), ("checkout_charges", checkout))}
-    return reconciliation.order_charge_reconciliation(
-        commerce.stg_orders(commerce.orders_current(o)), reconciliation.charges_of_sources(**staged), customers)
+    return commerce.stg_orders(commerce.orders_current(o)), staged, customers
+
+
+def order_charge_reconciliation(spark, data_dir):
+    orders, staged, customers = _staged_orders_and_charges(spark, data_dir)
+    return reconciliation.order_charge_reconciliation(orders, reconciliation.charges_of_sources(**staged), customers)
+
+
+def tracked_order_audit(spark, data_dir):
+    e, o = _raw(spark, data_dir, "track_events", "shop_orders")
+    return reconciliation.tracked_order_audit(commerce.orders_current(o), product.stg_events(e))
+
+
+def purchase_attribution_monthly(spark, data_dir):
+    (e,) = _raw(spark, data_dir, "track_events")
+    return purchase_credit.purchase_attribution_monthly(product.stg_events(e))
+
+
+def customer_value_cohorts(spark, data_dir):
+    return commerce.customer_value_cohorts(_transactions(spark, data_dir))
+
+
+def event_property_drift(spark, data_dir):
+    (e,) = _raw(spark, data_dir, "track_events")
+    return product.event_property_drift(e)
+
+
+def daily_metric_alerts(spark, data_dir):
+    e, g, fx, s = _raw(spark, data_dir, "track_events", "global_snapshots", "fx_quotes", "sentiment_readings")
+    return alerts.daily_metric_alerts(alerts.daily_metrics(product.stg_events(e), _transactions(spark, data_dir), g, fx, s))
 
 
 # ---- figures and batches that are written once -----------------------------------------------
@@ -488,6 +520,16 @@ def monthly_revenue_close(spark, data_dir, root: str | None = None):
     return revenue_close.monthly_revenue_close(spark, o, c, root or new_run_folder(spark, "revenue_close"))
 
 
+def consolidated_revenue_usd(spark, data_dir, root: str | None = None):
+    """Publish the ledger in dollars, each payment counted once, under ``root`` and sum it by month and line."""
+    orders, staged, customers = _staged_orders_and_charges(spark, data_dir)
+    (fx,) = _raw(spark, data_dir, "fx_quotes")
+    matches = reconciliation.order_charge_reconciliation(orders, reconciliation.charges_of_sources(**staged), customers)
+    ledger = dollar_revenue.dollar_ledger(
+        orders, staged["card_charges"], matches.where("charge_source = 'card_charges'"), market.fx_daily_rates(fx))
+    return dollar_revenue.consolidated_revenue_usd(spark, ledger, root or new_run_folder(spark, "dollar_revenue"))
+
+
 def profile_sync_batches(spark, data_dir, root: str | None = None):
     """Write the profile batches of all days since the last run under ``root`` and return all batches."""
     (e,) = _raw(spark, data_dir, "track_events")
@@ -512,3 +554,7 @@ def asset_listing_churn(spark, data_dir):
 def market_index_by_run(spark, data_dir):
     (a,) = _raw(spark, data_dir, "asset_quotes")
     return market.market_index_by_run(a)
+
+
+def fx_cross_rates(spark, data_dir):
+    return market.fx_cross_rates(*_raw(spark, data_dir, "fx_quotes", "fx_direct_quotes"))

@@ -339,6 +339,30 @@ def fx_daily_rates(fx_quotes: DataFrame) -> DataFrame:
     )
 
 
+def usable_rate(rate: Column | str) -> Column:
+    """A rate that money can be divided by, else NULL."""
+    value = F.col(rate) if isinstance(rate, str) else rate
+    return F.when((value > 0) & (value < float("inf")), value)
+
+
+def fx_cross_rates(fx_quotes: DataFrame, fx_direct_quotes: DataFrame, currencies=REQUESTED_CURRENCIES) -> DataFrame:
+    """Rates between the requested currencies by way of the dollar, beside the provider's direct ones.
+
+    Every run has a row for each ordered pair; what rests on a missing or unusable rate is NULL.
+    """
+    quoted = F.struct(*[
+        F.max(F.when((F.col("base_currency") == "USD") & (F.col("target_currency") == c), usable_rate("rate"))).alias(c) for c in currencies])
+    pairs = F.array(*[
+        F.struct(F.lit(base).alias("base_currency"), F.lit(target).alias("target_currency"),
+                 (F.col(f"__quoted.{target}") / F.col(f"__quoted.{base}")).alias("implied_rate"))
+        for base in currencies for target in currencies if base != target])
+    implied = fx_quotes.groupBy("ingested_at").agg(quoted.alias("__quoted")).select("ingested_at", F.inline(pairs))
+    key = ["ingested_at", "base_currency", "target_currency"]
+    direct = fx_direct_quotes.groupBy(*key).agg(F.max(usable_rate("rate")).alias("direct_rate"))
+    return implied.join(direct, key, "left").select(
+        *key, "implied_rate", "direct_rate", (F.col("direct_rate") / F.col("implied_rate")).alias("direct_to_implied"))
+
+
 def fx_market_cap_correlation(fx_quotes: DataFrame, global_snapshots: DataFrame) -> DataFrame:
     """Pearson correlation of daily rate moves with daily total-market-cap moves."""
     daily = fx_daily_rates(fx_quotes).select(

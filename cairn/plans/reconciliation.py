@@ -49,3 +49,19 @@ def order_charge_reconciliation(orders: DataFrame, charges: DataFrame, customers
     return matches.select(
         "order_id", "charge_source", "charge_id", "amount", "seconds_apart",
         ((F.row_number().over(of_order) == 1) & (F.row_number().over(of_charge) == 1)).alias("is_best"))
+
+
+def tracked_order_audit(orders: DataFrame, staged_events: DataFrame) -> DataFrame:
+    """Compare the purchases that were tracked with the shop's current orders, whatever their status.
+
+    One row for each order id on either side. An order that was tracked several times is compared by
+    its first event.
+    """
+    bought = staged_events.where((F.col("event_name_clean") == "purchase") & F.col("order_id").isNotNull())
+    by_time = F.struct(F.col("timestamp").isNull(), "timestamp", "event_id")
+    tracked = bought.groupBy("order_id").agg(F.count(F.lit(1)).alias("tracked_events"), F.min_by("revenue", by_time).alias("tracked_revenue"))
+    sold = orders.select("order_id", F.coalesce(F.col("total_price").cast("double"), F.lit(0.0)).alias("order_total"))
+    outcome = (F.when(F.col("tracked_events").isNull(), "untracked").when(F.col("order_total").isNull(), "unknown_order")
+               .when(F.abs(F.col("order_total") - F.col("tracked_revenue")) < 0.005, "agrees").otherwise("differs"))
+    return sold.join(tracked, "order_id", "full").select(
+        "order_id", outcome.alias("outcome"), F.coalesce("tracked_events", F.lit(0)).alias("tracked_events"), "order_total", "tracked_revenue")

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-RAW_TABLES = ["asset_quotes", "fx_quotes", "sentiment_readings", "global_snapshots", "feed_payloads",
+RAW_TABLES = ["asset_quotes", "fx_quotes", "fx_direct_quotes", "sentiment_readings", "global_snapshots", "feed_payloads",
               "track_events", "shop_orders", "card_charges", "identify_calls", "checkout_charges", "card_customers"]
 
 
