@@ -4,6 +4,7 @@ import os
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 from cairn.llm.bpe import decode_ids, encode_text
 from cairn.llm.contamination import find_benchmark_passages
 from cairn.llm.language import identify_language, train_language_model
-from cairn.llm.licences import TEMPLATES, find_licences
+from cairn.llm.licences import TEMPLATES, LicenceTemplates, find_licences
 from cairn.llm.quality import apply_quality_rules, train_quality_model
 from corpus_pipeline import keep_known_languages
 
@@ -103,12 +104,35 @@ def test_quality_counts(spark, docs):
 
 def test_licences(spark):
     texts = [(1, f"intro text\n{TEMPLATES['MIT'][2]}\nRELEASED under the MIT license"), (2, "All rights, reserved"), (3, None), (4, "All rights"),
-             (5, "Licensed under the Apache License Version 2.1")]
+             (5, "Licensed under the Apache License Version 2.1"), (6, "")]
     found = {r["id"]: [(m["licence"], m["word"]) for m in r["licences"]] for r in find_licences(spark.createDataFrame(texts, "id int, text string")).collect()}
-    assert found == {1: [("MIT", 2)], 2: [("all-rights-reserved", 0)], 3: [], 4: [], 5: [("Apache-2.0", 0)]}
+    assert found == {1: [("MIT", 2)], 2: [("all-rights-reserved", 0)], 3: [], 4: [], 5: [], 6: []}
 
 
 def test_licences_within_a_line(spark):
     texts = [(1, "Copyright 2020 Acme. All rights reserved."), (2, "A page about stones. Released under the MIT License."), (3, f"x {TEMPLATES['ISC'][0]} y")]
     found = {r["id"]: [tuple(m) for m in r["licences"]] for r in find_licences(spark.createDataFrame(texts, "id int, text string")).collect()}
     assert found == {1: [("all-rights-reserved", 1.0, 3)], 2: [("MIT", 1.0, 4)], 3: [("ISC", 1.0, 1)]}
+
+
+@pytest.mark.parametrize("notice, licence", [
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+    ("It is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "CC-BY-NC-4.0"),
+    ("This work is licensed under a Creative Commons Attribution 3.0 Unported License.", "CC-BY-3.0"),
+    ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+    ("SPDX-License-Identifier: MPL-2.0", "MPL-2.0"),
+    (TEMPLATES["BSD-2-Clause"][0] + " THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "BSD-2-Clause"),
+    (TEMPLATES["BSD-3-Clause"][0].replace("copyright holder nor", "University nor").replace(": Redis", ": 1. Redis"), "BSD-3-Clause"),
+    ("Licensed under the Apache License, Version 1.1.", None),
+])
+def test_licences_of_one_family_are_told_apart(notice, licence):
+    found = LicenceTemplates(TEMPLATES, 0.8).scan(pa.array([f"some words before\n{notice}\nand after"]))[0].to_pylist()
+    assert [m["licence"] for m in found[0]] == ([licence] if licence else [])
+
+
+def test_every_template_finds_its_own_licence():
+    texts = [(name, text) for name, texts in TEMPLATES.items() for text in texts]
+    found = LicenceTemplates(TEMPLATES, 0.8).scan(pa.array([text for _, text in texts]))[0].to_pylist()
+    assert [[(m["licence"], m["score"]) for m in row] for row in found] == [[(name, 1.0)] for name, _ in texts]
