@@ -17,27 +17,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairn.llm.storage import stored
-from cairn.llm.words import ALPHANUMERIC, Words, annotate, lists, mix, per_text
+from cairn.llm.words import ALPHANUMERIC, Words, annotate, lists, mix, per_text, text_slices
 
 RESULT = "n_words bigint, n_hit bigint, item_ids array<bigint>, hit_spans array<struct<start: bigint, end: bigint>>"
 _SEGMENT = 256
+_SLOTS = 1 << 24
 
 
 class WuManber:
-    """Search for patterns of equal length; each is a row of word hashes."""
-
-    def __init__(self, patterns: np.ndarray):
-        self.length = patterns.shape[1]
-        self.block = min(2, self.length)
-        self.bits = np.uint64(64 - max(12, int(len(patterns) * self.length).bit_length() + 3))
-        blocks = patterns[:, 0:] if self.block == 1 else patterns[:, :-1] * np.uint64(3) + patterns[:, 1:]
-        slots = mix(blocks) >> self.bits
-        self.shift = np.full(1 << (64 - int(self.bits)), self.length - self.block + 1, np.int64)
-        for k in range(slots.shape[1]):
-            np.minimum.at(self.shift, slots[:, k], self.length - self.block - k)
-        keys = self._bucket(blocks[:, -1], patterns[:, 0])
-        self.order = np.argsort(keys, kind="stable")
-        self.keys, self.patterns = keys[self.order], patterns
+    """Search for patterns of ``length`` words; ``at`` says where each begins in an array of word hashes.
+
+    The shift table has at most ``_SLOTS`` bytes. With more blocks than slots it jumps less far, and
+    still never past an occurrence.
+    """
+
+    def __init__(self, words: np.ndarray, at: np.ndarray, length: int):
+        self.length, self.words, self.at = length, words, at.astype(np.int32)
+        self.block = min(2, length)
+        self.bits = np.uint64(65 - min(_SLOTS, max(1 << 12, 8 * len(at) * length)).bit_length())
+        blocks = self._blocks(words)
+        slots = (mix(blocks) >> self.bits).astype(np.int32)
+        self.shift = np.full(1 << (64 - int(self.bits)), min(255, length - self.block + 1), np.uint8)
+        # from the first block of the patterns to the last, so the least shift of a slot stays
+        for k in range(self.block - 1, length):
+            self.shift[slots[at + k]] = min(255, length - 1 - k)
+        keys = self._bucket(blocks[at + length - 1], words[at])
+        self.order = np.argsort(keys, kind="stable").astype(np.int32)
+        self.keys = keys[self.order]
+
+    def _blocks(self, hashes: np.ndarray) -> np.ndarray:
+        """One value for the last words up to each position, as many as a block has."""
+        blocks = hashes.copy()
+        if self.block == 2:
+            blocks[1:] += hashes[:-1] * np.uint64(3)
+        return blocks
 
     @staticmethod
     def _bucket(last: np.ndarray, head: np.ndarray) -> np.ndarray:
@@ -50,9 +63,7 @@ class WuManber:
         begin, end = begin[begin < end], end[begin < end]
         if not len(begin):
             return nothing
-        blocks = hashes.copy()
-        if self.block == 2:
-            blocks[1:] += hashes[:-1] * np.uint64(3)
+        blocks = self._blocks(hashes)
         shift = self.shift[mix(blocks) >> self.bits]
         pieces = -(-(end - begin) // _SEGMENT)
         nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -62,7 +73,7 @@ class WuManber:
         while len(at):
             jump = shift[at]
             stays.append(at[jump == 0])
-            at = at + np.maximum(jump, 1)
+            at = at + np.maximum(jump, 1).astype(np.int64)
             going = at < stop
             at, stop = at[going], stop[going]
         at = np.concatenate(stays)
@@ -73,31 +84,34 @@ class WuManber:
         found = self.order[np.repeat(low - np.cumsum(tests) + tests, tests) + np.arange(tests.sum())]
         equal = np.ones(len(found), bool)
         for k in range(self.length):
-            equal &= self.patterns[found, k] == hashes[starts + k]
+            equal &= self.words[self.at[found] + k] == hashes[starts + k]
         return starts[equal], found[equal]
 
 
 class ItemWindows:
-    """The searchers for a block of items, one for each pattern length, and the items of each pattern."""
-
-    def __init__(self, ids: list[int | None], texts: list[str | None], window: int):
-        words = Words(pa.array(texts, pa.string()), ALPHANUMERIC, lower=True)
-        hashes = words.hashes()
-        windows: dict[int, list[tuple[int, int]]] = {}
-        for item, (start, end) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True)):
-            size = min(window, end - start)
-            if size:
-                windows.setdefault(size, []).extend((at, item) for at in range(start, end - size + 1))
+    """The searchers for a block of items, one for each pattern length, and the item of each pattern.
+
+    ``items`` has the columns ``id`` and ``text``.
+    """
+
+    def __init__(self, items: pa.Table, window: int):
+        counts, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for batch in items.to_batches():
+            for part in text_slices(batch, "text"):
+                words = Words(part.column("text"), ALPHANUMERIC, lower=True)
+                counts.append(words.counts)
+                hashes.append(words.hashes())
+        count, every = np.concatenate(counts), np.concatenate(hashes)
+        first, sizes = np.cumsum(count) - count, np.minimum(count, window)
         self.searchers = []
-        for size, found in sorted(windows.items()):
-            at, item = np.array(found).T
-            patterns, which = np.unique(hashes[at[:, None] + np.arange(size)], axis=0, return_inverse=True)
-            which = which.reshape(-1)
-            order = np.argsort(which, kind="stable")
-            bounds = np.searchsorted(which[order], np.arange(len(patterns) + 1))
-            self.searchers.append((WuManber(patterns), item[order], bounds))
-        self.ids = np.array([-1 if i is None else i for i in ids], np.int64)
-        self.named = np.array([i is not None for i in ids], bool)
+        for size in np.unique(sizes[sizes > 0]).tolist():
+            own = np.flatnonzero(sizes == size)
+            windows = count[own] - size + 1
+            nth = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+            self.searchers.append((WuManber(every, np.repeat(first[own], windows) + nth, size), np.repeat(own, windows).astype(np.int32)))
+        ids = items.column("id")
+        self.ids = ids.fill_null(-1).to_numpy().astype(np.int64)
+        self.named = ids.is_valid().to_numpy()
 
 
 def _scan(part: pa.RecordBatch, text: str, items: ItemWindows, earlier: bool) -> list[pa.Array]:
@@ -112,14 +126,12 @@ def _scan(part: pa.RecordBatch, text: str, items: ItemWindows, earlier: bool) ->
         base = np.repeat(words.first[:-1], spans.value_lengths().to_numpy())
         np.add.at(edges, base + spans.flatten().field("start").to_numpy(), 1)
         np.add.at(edges, base + spans.flatten().field("end").to_numpy(), -1)
-    for searcher, item, bounds in items.searchers:
+    for searcher, item in items.searchers:
         starts, found = searcher.search(hashes, words.first)
         np.add.at(edges, starts, 1)
         np.add.at(edges, starts + searcher.length, -1)
-        each = bounds[found + 1] - bounds[found]
-        which = item[np.repeat(bounds[found] - np.cumsum(each) + each, each) + np.arange(each.sum())]
-        of = np.repeat(words.text[starts], each)[items.named[which]]
-        doc_items.append(np.stack([of, items.ids[which[items.named[which]]]]))
+        named = items.named[item[found]]
+        doc_items.append(np.stack([words.text[starts[named]], items.ids[item[found[named]]]]))
     hit = np.cumsum(edges)[:-1] > 0
     before = np.concatenate(([False], hit[:-1]))
     before[words.first[:-1][words.counts > 0]] = False
@@ -138,7 +150,7 @@ def _scan(part: pa.RecordBatch, text: str, items: ItemWindows, earlier: bool) ->
 
 
 def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 10, text: str = "text",
-                            item_id: str = "item_id", item_text: str = "text", block_bytes: int = 32 << 20) -> DataFrame:
+                            item_id: str = "item_id", item_text: str = "text", block_bytes: int = 16 << 20) -> DataFrame:
     """Every document with the test items whose passages it holds.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, compared in lower case. A
@@ -151,15 +163,15 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 10,
     item table leaves every document clean.
 
     Items are read in blocks of about ``block_bytes`` of text, each searched for in one pass over
-    the documents, so a task holds one block however many items there are.
+    the documents, so a task holds one block however many items there are. The search tables of a
+    block take about five times its text.
     """
     size = items.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
     blocks = max(1, -(-size // block_bytes))
     out = docs
     for k in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64(item_text), F.lit(blocks)) == k).select(item_id, item_text).collect()
-        shared = docs.sparkSession.sparkContext.broadcast(
-            ItemWindows([r[0] for r in rows], [r[1] for r in rows], window))
+        rows = items.where(F.pmod(F.xxhash64(item_text), F.lit(blocks)) == k).select(F.col(item_id).alias("id"), F.col(item_text).alias("text"))
+        shared = docs.sparkSession.sparkContext.broadcast(ItemWindows(rows.toArrow(), window))
         if k:
             out = out.drop("__items", "__spans").withColumnsRenamed({"item_ids": "__items", "hit_spans": "__spans"})
             out = stored(out, f"block{k}")

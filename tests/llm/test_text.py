@@ -4,16 +4,19 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cairn.llm import contamination
 from cairn.llm.bpe import decode_ids, encode_text
 from cairn.llm.contamination import find_benchmark_passages
 from cairn.llm.language import identify_language, train_language_model
 from cairn.llm.licences import TEMPLATES, LicenceTemplates, find_licences
 from cairn.llm.quality import apply_quality_rules, train_quality_model
+from cairn.llm.words import mix
 from corpus_pipeline import keep_known_languages
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -102,6 +105,21 @@ def test_quality_counts(spark, docs):
         (1, 4, 8, 2, 1, 0, True, False), (2, 40, 40, 0, 0, 40, True, False), (3, 0, 0, 0, 0, 0, True, False), (4, 25, 65, 0, 0, 0, False, True)]
 
 
+@pytest.mark.parametrize("length", [1, 2, 3, 10, 300])
+def test_search_finds_all_patterns_with_a_full_shift_table(monkeypatch, length):
+    monkeypatch.setattr(contamination, "_SLOTS", 1 << 6)
+    rng = np.random.default_rng(length)
+    items, text = (mix(rng.integers(0, 40, n).astype(np.uint64)) for n in (2000, 3000))
+    text[700:1100] = items[500:900]
+    at = np.arange(0, len(items) - length, 3)
+    starts, found = contamination.WuManber(items, at, length).search(text, np.array([0, 900, 900, 3000]))
+    patterns: dict[bytes, list[int]] = {}
+    for k, a in enumerate(at):
+        patterns.setdefault(items[a : a + length].tobytes(), []).append(k)
+    want = [(s, k) for a, b in ((0, 900), (900, 3000)) for s in range(a, b - length + 1) for k in patterns.get(text[s : s + length].tobytes(), [])]
+    assert sorted(zip(starts.tolist(), found.tolist(), strict=True)) == want
+
+
 def test_licences(spark):
     texts = [(1, f"intro text\n{TEMPLATES['MIT'][2]}\nRELEASED under the MIT license"), (2, "All rights, reserved"), (3, None), (4, "All rights"),
              (5, "Licensed under the Apache License Version 2.1"), (6, "")]
