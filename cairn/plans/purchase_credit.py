@@ -15,6 +15,8 @@ from cairn.operators.slices import tallies_at
 
 TOUCHES = ["nfc_tap", "profile_view", "page_viewed"]
 CREDIT_HOURS = 720
+# A user's days are worked through in one task, so they may not be as many as their hours.
+SLICE_SECONDS = 24 * 3600
 
 
 def purchase_attribution_monthly(staged: DataFrame, hours: int = CREDIT_HOURS) -> DataFrame:
@@ -30,7 +32,8 @@ def purchase_attribution_monthly(staged: DataFrame, hours: int = CREDIT_HOURS) -
     instants = F.array(F.struct(F.lit(False).alias("is_end"), (F.col("timestamp") - F.expr(f"interval {hours} hours")).alias("at")),
                        F.struct(F.lit(True).alias("is_end"), F.col("timestamp").alias("at")))
     probes = bought.select("unified_user_id", F.col("timestamp").alias("bought_at"), "revenue", F.inline(instants))
-    seen = tallies_at(probes.withColumnRenamed("at", "timestamp"), touches, "unified_user_id", "timestamp", "event_id", "event_name_clean", TOUCHES)
+    seen = tallies_at(probes.withColumnRenamed("at", "timestamp"), touches, "unified_user_id", "timestamp", "event_id", "event_name_clean",
+                      TOUCHES, SLICE_SECONDS)
 
     def within(name: str):
         return F.sum(F.when(F.col("is_end"), F.col(f"before.{name}")).otherwise(-F.col(f"before.{name}")))
