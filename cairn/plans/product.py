@@ -316,18 +316,15 @@ def event_property_drift(raw: DataFrame) -> DataFrame:
     Only top-level fields count. The documents are reduced to names and types before repeated
     deliveries are dropped, so their text isn't shuffled.
     """
-    def json_type(value: Column) -> Column:
-        name = F.schema_of_variant(value)
-        return (F.when(name == "STRING", "string").when(name == "BOOLEAN", "boolean").when(name == "VOID", "null")
-                .when(name.startswith("OBJECT"), "object").when(name.startswith("ARRAY"), "array").otherwise("number"))
-
     fields = F.map_entries(F.try_variant_get(parsed_properties(), "$", "map<string, variant>"))
-    named = F.transform(fields, lambda f: F.struct(f["key"].alias("property"), json_type(f["value"]).alias("json_type")))
-    events = raw.where(is_json_object("properties")).select(
-        "event_id", clean_event_name("event_name").alias("event_name_clean"), "_ingested_at", named.alias("__fields"))
+    named = F.transform(fields, lambda f: F.struct(
+        f["key"].alias("property"), F.regexp_extract(F.schema_of_variant(f["value"]), "^[A-Z]+", 0).alias("__kind")))
+    events = raw.select("event_id", clean_event_name("event_name").alias("event_name_clean"), "_ingested_at", named.alias("__fields"))
+    json_type = (F.when(F.col("__kind").isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower("__kind"))
+                 .when(F.col("__kind") == "VOID", "null").otherwise("number"))
     return (
         events.dropDuplicates(["event_id"]).select("event_name_clean", "_ingested_at", F.inline("__fields"))
-        .groupBy("event_name_clean", "property", "json_type")
+        .groupBy("event_name_clean", "property", json_type.alias("json_type"))
         .agg(F.count(F.lit(1)).alias("events"), F.min("_ingested_at").alias("first_loaded_at"), F.max("_ingested_at").alias("last_loaded_at")))
 
 
