@@ -7,7 +7,9 @@ for each, so the only windows over a whole key are bounded by the length of the
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +29,26 @@ def _slice_of(time: str, seconds: int) -> Column:
     return F.expr(f"unix_micros({time}) div {seconds * 1_000_000}L")
 
 
+def _joined(pieces: DataFrame, keys: list[str], gap_seconds: int, counts: Iterable[str]) -> DataFrame:
+    """Join the pieces of each of ``keys`` that lie at most ``gap_seconds`` apart, and add up their ``counts``.
+
+    The rows are sorted once and then only pass by: most sessions are short, so an aggregation would
+    hold nearly as many groups in memory as there are rows. ``__inner`` says whether a session has others on both sides.
+    """
+    by_start = Window.partitionBy(*keys).orderBy("session_start")
+    so_far = by_start.rowsBetween(Window.unboundedPreceding, 0)
+    # the last piece of each session, with the totals up to there and the start of the session that follows
+    ends = pieces.withColumns({
+        "__first": F.first("session_start").over(so_far), "__next": F.lead("session_start").over(by_start),
+        **{name: F.sum(name).over(so_far) for name in counts},
+    }).where(F.col("__next").isNull() | (seconds_between("session_end", "__next") > gap_seconds))
+    start = F.lag("__next").over(by_start)
+    return ends.select(
+        *keys, F.coalesce(start, "__first").alias("session_start"), "session_end",
+        *[(F.col(name) - F.lag(name, 1, 0).over(by_start)).alias(name) for name in counts],
+        (start.isNotNull() & F.col("__next").isNotNull()).alias("__inner"))
+
+
 def sessions(events: DataFrame, user: str, time: str, gap_seconds: int, counts: Mapping[str, Column],
              slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Split the events of each user where more than ``gap_seconds`` pass without one.
@@ -35,30 +57,18 @@ def sessions(events: DataFrame, user: str, time: str, gap_seconds: int, counts:
     ``counts`` how many of its events meet the condition. Events without a user or time are left out,
     and rows equal in all columns count once.
     """
-    def begins(previous: Column, start: str) -> Column:
-        return (previous.isNull() | (seconds_between(previous, start) > gap_seconds)).cast("long")
-
     timed = events.where(F.col(user).isNotNull() & F.col(time).isNotNull()).withColumn(_SLICE, _slice_of(time, slice_seconds))
-    in_slice = Window.partitionBy(user, _SLICE)
-    by_time = in_slice.orderBy(time)
-    # the repeats are dropped and the slices worked through where one shuffle has put them
-    pieces = (
-        timed.repartition(user, _SLICE).dropDuplicates()
-        .withColumn("__new", begins(F.lag(time).over(by_time), time)).withColumn("__no", F.sum("__new").over(by_time))
-        .groupBy(user, _SLICE, "__no").agg(F.min(time).alias("session_start"), F.max(time).alias("session_end"),
-                                           *[F.count_if(c).alias(name) for name, c in counts.items()])
-        .withColumn("__last", F.max("__no").over(in_slice))
-    )
+    # sorted by all columns, a repeat follows the row it repeats
+    others = [c for c in events.columns if c != user]
+    by_row = Window.partitionBy(user, _SLICE).orderBy(time, *[c for c in others if c != time])
+    repeat = reduce(and_, [F.lag(c).over(by_row).eqNullSafe(F.col(c)) for c in others])
+    once = timed.withColumn("__repeat", repeat).where("not __repeat")
+    pieces = _joined(once.select(
+        user, _SLICE, F.col(time).alias("session_start"), F.col(time).alias("session_end"),
+        *[F.when(c, 1).otherwise(0).cast("long").alias(name) for name, c in counts.items()]), [user, _SLICE], gap_seconds, counts)
     # Only the first and last piece of a slice can go on in another slice; all others stay where they are.
-    inner = (F.col("__no") > 1) & (F.col("__no") < F.col("__last"))
-    by_start = Window.partitionBy(user, "__apart").orderBy("session_start")
-    joined = (
-        pieces.withColumn("__apart", F.when(inner, F.col(_SLICE)))
-        .withColumn("__new", begins(F.lag("session_end").over(by_start), "session_start")).withColumn("__session", F.sum("__new").over(by_start))
-    )
-    return joined.groupBy(user, "__apart", "__session").agg(
-        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
-        *[F.sum(name).alias(name) for name in counts]).drop("__apart", "__session")
+    apart = pieces.withColumn("__apart", F.when(F.col("__inner"), F.col(_SLICE)))
+    return _joined(apart, [user, "__apart"], gap_seconds, counts).drop("__apart", "__inner")
 
 
 def attach_latest(rows: DataFrame, facts: DataFrame, key: str, time: str, fact: str,

@@ -42,6 +42,14 @@ def test_a_busy_user_is_spread_over_tasks(spark):
     assert [r["n"] for r in sessions(events, "user", "at", 1800, {"n": F.lit(True)}).collect()] == [2880]
 
 
+def test_sessions_hold_no_groups_in_memory(spark):
+    # most sessions are short, so a table of groups would take more memory than the events
+    events = spark.range(1000).select(F.col("id").cast("string").alias("user"), F.timestamp_seconds("id").alias("at"))
+    found = sessions(events, "user", "at", 1800, {"n": F.lit(True)})
+    assert found.count() == 1000
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("slice_seconds", [60, 3600, 10**7])
 def test_latest_fact_matches_a_loop(spark, slice_seconds):
     rng = random.Random(2)
