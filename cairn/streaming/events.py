@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cairn.functions.events import clean_event_name, unified_user_id
 from cairn.functions.time import hour_start
 from cairn.operators.dedup import top_row_per_key
-from cairn.plans.product import EVENT_KEY, STG_EVENTS_COLUMNS, dedup_events, extract_properties, resolve_events
-from cairn.streaming.partitions import BUCKET, key_bucket, overwrite_partitions, partitions_of, read_table, reapply_staged, touched_values
+from cairn.plans.product import EVENT_KEY, STG_EVENTS_COLUMNS, extract_properties, resolve_events
+from cairn.streaming.partitions import BUCKET, by_partition, keep_stored, key_bucket, read_table, replace_partitions, touched_values
 
 EVENT_DATE = "event_date"
 KEY_BUCKETS = 4  # hash buckets per event day; raise with the table size to keep partitions small
@@ -35,21 +35,16 @@ def merge_staged_batch(spark: SparkSession, batch: DataFrame, target: str, state
                        buckets: int = KEY_BUCKETS) -> None:
     """Upsert one micro-batch of raw events into the staged table: per key the row with the
     smallest event_id wins, whether it arrived earlier or now."""
-    staging = f"{state}/staging/batch={batch_id}"
-    if reapply_staged(spark, target, STAGED_PARTITIONS, staging):
-        return
-    candidates = extract_properties(dedup_events(resolve_events(batch))).select(*STG_EVENTS_COLUMNS).withColumns({
+    new = extract_properties(resolve_events(batch)).select(*STG_EVENTS_COLUMNS).withColumns({
         EVENT_DATE: F.to_date("timestamp"), BUCKET: key_bucket(["unified_user_id", "event_name_clean"], buckets)})
-    candidates = candidates.persist()
-    try:
-        touched = touched_values(candidates, STAGED_PARTITIONS)
-        if not touched:
-            return
-        stored = partitions_of(read_table(spark, target, _STAGED_SCHEMA), STAGED_PARTITIONS, touched)
-        merged = top_row_per_key(stored.unionByName(candidates), EVENT_KEY, [F.col("event_id").asc()])
-        overwrite_partitions(spark, merged, target, STAGED_PARTITIONS, staging)
-    finally:
-        candidates.unpersist()
+    touched = touched_values(new, STAGED_PARTITIONS)
+    if not touched:
+        return
+    stored = keep_stored(spark, target, _STAGED_SCHEMA, STAGED_PARTITIONS, touched, f"{state}/staging/batch={batch_id}")
+    # The partition columns follow from the key, so the rows of a key meet where their partition is written.
+    together = by_partition(spark, stored.unionByName(new), STAGED_PARTITIONS)
+    merged = top_row_per_key(together, [*STAGED_PARTITIONS, *EVENT_KEY], [F.col("event_id").asc()])
+    replace_partitions(merged, target, STAGED_PARTITIONS)
 
 
 def stage_events_stream(spark: SparkSession, events: DataFrame, target: str, state: str,

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cairn.functions.time import instant
 from cairn.operators.dedup import top_row_per_key
 from cairn.sources.schemas import SHOP_ORDERS
-from cairn.streaming.partitions import BUCKET, key_bucket, overwrite_partitions, partitions_of, read_table, reapply_staged, touched_values
+from cairn.streaming.partitions import BUCKET, by_partition, keep_stored, key_bucket, read_table, replace_partitions, touched_values
 
 CREATED_MONTH = "created_month"
 ORDER_BUCKETS = 4  # hash buckets per creation month; raise with the table size
@@ -34,20 +34,17 @@ def merge_order_batch(spark: SparkSession, batch: DataFrame, target: str, state:
         CREATED_MONTH: F.trunc(F.to_date(instant("created_at")), "month"),
         BUCKET: key_bucket(["order_id"], buckets), "__new": F.lit(1)})
     versions = versions.persist()
-    staging = f"{state}/staging/batch={batch_id}"
     try:
-        if not reapply_staged(spark, target, STORED_PARTITIONS, staging):
-            touched = touched_values(versions, STORED_PARTITIONS)
-            if not touched:
-                return
-            stored = partitions_of(read_table(spark, target, _STORED), STORED_PARTITIONS, touched).withColumn(
-                "__new", F.lit(0))
-            merged = top_row_per_key(
-                stored.unionByName(versions), ["order_id"],
-                # newest instant wins; on an equal instant the stored row stays
-                [instant("updated_at").desc_nulls_last(), F.col("__new").asc()],
-            ).drop("__new")
-            overwrite_partitions(spark, merged, target, STORED_PARTITIONS, staging)
+        touched = touched_values(versions, STORED_PARTITIONS)
+        if not touched:
+            return
+        stored = keep_stored(spark, target, _STORED, STORED_PARTITIONS, touched, f"{state}/staging/batch={batch_id}")
+        merged = top_row_per_key(
+            stored.withColumn("__new", F.lit(0)).unionByName(versions), ["order_id"],
+            # newest instant wins; on an equal instant the stored row stays
+            [instant("updated_at").desc_nulls_last(), F.col("__new").asc()],
+        ).drop("__new")
+        replace_partitions(by_partition(spark, merged, STORED_PARTITIONS), target, STORED_PARTITIONS)
         progress = versions.agg(F.max("_ingested_at").alias("last_applied_ingested_at")).select(
             F.lit(batch_id).cast("long").alias("batch_id"), "last_applied_ingested_at",
             F.current_timestamp().alias("committed_at"))

@@ -7,9 +7,9 @@ day -- and only those are read, merged with the batch and rewritten with dynamic
 overwrite, so the cost of a batch grows with what it touches, not with the table.
 
 Overwriting deletes a partition before its replacement moves in, so a stop in between loses what
-the table held there. The merged rows are therefore first written in full to a staging folder
-named after the batch; a replayed batch that finds them complete puts them in place again and
-never merges with a half-replaced partition.
+the table held there. The stored rows of the touched partitions are therefore first copied to a
+folder named after the batch; a replayed batch merges with that copy and never with a half-replaced
+partition. Most of what a batch writes are new days, of which nothing is stored, so the copy is small.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def touched_values(df: DataFrame, columns: str | Sequence[str]) -> list[str]:
     """Keys of the partitions a batch touches; bounded by the time span of one batch times
     the bucket count."""
     cols = [columns] if isinstance(columns, str) else list(columns)
-    return [r[0] for r in df.select(_partition_key(cols)).distinct().collect()]
+    return [r[0] for r in df.select(*cols).distinct().select(_partition_key(cols)).collect()]
 
 
 def partitions_of(stored: DataFrame, columns: str | Sequence[str], keys: list[str]) -> DataFrame:
@@ -61,31 +61,23 @@ def partitions_of(stored: DataFrame, columns: str | Sequence[str], keys: list[st
     return stored.where(_partition_key(cols).isin(keys) if keys else F.lit(False))
 
 
-def overwrite_partitions(spark: SparkSession, merged: DataFrame, target: str, columns: str | Sequence[str],
-                         staging: str) -> None:
-    """Replace the partitions present in ``merged`` with its rows.
-
-    Rows are hash-partitioned on the partition columns, so each partition is written by one
-    task as one file however many partitions a batch touches; the key buckets keep a single
-    partition small enough for one task.
-    """
-    cols = [columns] if isinstance(columns, str) else list(columns)
-    merged.write.mode("overwrite").parquet(f"{staging}/rows")
-    spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{staging}/complete")
-    _put_in_place(spark, target, cols, staging)
+def keep_stored(spark: SparkSession, target: str, schema: StructType, columns: str | Sequence[str], keys: list[str],
+                kept: str) -> DataFrame:
+    """Rows that the partitions in ``keys`` held before this batch, read from a copy in the folder
+    ``kept``. If an earlier attempt at the batch has made the copy, the table isn't read again."""
+    if read_table(spark, f"{kept}/complete", StructType().add("id", LongType())).isEmpty():
+        partitions_of(read_table(spark, target, schema), columns, keys).write.mode("overwrite").parquet(f"{kept}/rows")
+        spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{kept}/complete")
+    return read_table(spark, f"{kept}/rows", schema)
 
 
-def reapply_staged(spark: SparkSession, target: str, columns: Sequence[str], staging: str) -> bool:
-    """Put the rows of a batch in place if an earlier attempt at it has staged them all; returns
-    whether it has."""
-    if read_table(spark, f"{staging}/complete", StructType().add("id", LongType())).isEmpty():
-        return False
-    _put_in_place(spark, target, columns, staging)
-    return True
+def by_partition(spark: SparkSession, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bring the rows of each partition together, so that one task writes it as one file however many
+    partitions a batch touches; the key buckets keep a single partition small enough for one task."""
+    return rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *columns)
 
 
-def _put_in_place(spark: SparkSession, target: str, cols: Sequence[str], staging: str) -> None:
-    staged = spark.read.parquet(f"{staging}/rows")
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (staged.repartition(n, *cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*cols).parquet(target))
+def replace_partitions(merged: DataFrame, target: str, columns: Sequence[str]) -> None:
+    """Replace the partitions present in ``merged`` with its rows."""
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*columns).parquet(target))

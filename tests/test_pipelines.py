@@ -185,6 +185,18 @@ def test_replayed_batch_does_not_merge_with_a_half_replaced_table(spark, scratch
     assert [r.event_id for r in event_streams.read_staged_events(spark, f"{scratch}/emptied").orderBy("event_id").collect()] == ["a", "b"]
 
 
+def test_batch_copies_only_the_stored_rows_that_it_replaces(spark, scratch):
+    # made-up events: one is stored, then a batch brings one for the same day and fifty for later days
+    at = dt.datetime(2024, 1, 2, 6)
+    event = lambda k, days: ({"event_id": f"e{k:02}", "user_id": "u1", "event_name": "page_viewed",
+                              "timestamp": at + dt.timedelta(days=days, minutes=k), "_ingested_at": at})
+    for batch, events in enumerate([[event(0, 0)], [event(1, 0), *(event(k, k) for k in range(2, 52))]]):
+        rows = [tuple(e.get(f) for f in TRACK_EVENTS.fieldNames()) for e in events]
+        event_streams.merge_staged_batch(spark, spark.createDataFrame(rows, TRACK_EVENTS), f"{scratch}/staged", f"{scratch}/state", batch, buckets=1)
+    assert [r.event_id for r in spark.read.parquet(f"{scratch}/state/staging/batch=1/rows").collect()] == ["e00"]
+    assert event_streams.read_staged_events(spark, f"{scratch}/staged").count() == 52
+
+
 def test_event_in_two_landed_files_counts_once(spark, data_root, scratch):
     raw = raw_table(spark, f"{data_root}/odd", "track_events").where(F.col("event_id").isNotNull()).limit(50)
     results = []
