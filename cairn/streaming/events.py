stream_event_counts_hourly: keep the counts of hours that have closed

Symptom: every batch was shuffled and cached before it was recorded, and at the end all recorded events were read, shuffled and counted a second time.
Evidence: over 1.6 million events, the last count read 1.55 million rows and wrote 135 MB of the 510 MB of shuffles; removing copies within each batch wrote another 86 MB.
Fix: batches are recorded in one pass, since counting removes copies anyway. The final table takes over the hours already counted and counts anew only months with open hours or with events that came after their hour had closed.
Effect: at 1 GB of input CPU 1101 -> 666 s, shuffle 4.95 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 2.82 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 369 -> 338 MB; at 6 GB of input CPU 3394 -> 2172 s, shuffle 29.61 -> 19.32 GB, spill 0.00 -> 0.00 GB, read 32.00 -> 17.01 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 406 -> 503 MB; with hot keys, at 1 GB of input CPU 1212 -> 646 s, shuffle 4.52 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 2.65 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 338 -> 338 MB.

@@ -7,7 +7,9 @@ committed micro-batch ended, and replaying a batch writes the same partitions ag
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -69,12 +71,16 @@ WINDOW_MONTH = "window_month"
 _CONTRIB_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("event_name_clean", T.StringType()),
     T.StructField("who", T.StringType()), T.StructField("event_id", T.StringType()),
-    T.StructField(WINDOW_MONTH, T.DateType()), T.StructField("batch_id", T.LongType()),
+    T.StructField("reopens", T.BooleanType()), T.StructField(WINDOW_MONTH, T.DateType()), T.StructField("batch_id", T.LongType()),
 ])
 _PROGRESS_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()), T.StructField("closed_through", T.TimestampType()),
 ])
 COUNT_COLUMNS = ["window_start", "event_name_clean", "events", "users"]
+_EMITTED_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("event_name_clean", T.StringType()),
+    T.StructField("events", T.LongType()), T.StructField("users", T.LongType()),
+])
 
 
 def hourly_counting_input(events: DataFrame) -> DataFrame:
@@ -95,33 +101,43 @@ def _window_counts(contributions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"), F.count_distinct("who").alias("users"))
 
 
-def _closes(lo, hi) -> "F.Column":
-    closes_at = F.col("window_start") + F.expr(f"INTERVAL {LATENESS}")
-    cond = closes_at < F.lit(hi)
-    if lo is not None:
-        cond = cond & (closes_at >= F.lit(lo))
-        cond = cond & (F.col(WINDOW_MONTH) >= F.trunc(F.to_date(F.lit(lo) - F.expr(f"INTERVAL {LATENESS}")), "month"))
-    return cond & (F.col(WINDOW_MONTH) <= F.trunc(F.to_date(F.lit(hi)), "month"))
+def _closes_at() -> Column:
+    return F.col("window_start") + F.expr(f"INTERVAL {LATENESS}")
+
+
+def _month_of(time: Column | str) -> Column:
+    return F.trunc(F.to_date(time), "month")
+
+
+def _from_month_of(closed_through: dt.datetime) -> Column:
+    """Months that can hold hours closing at or after ``closed_through``; prunes stored partitions."""
+    return F.col(WINDOW_MONTH) >= _month_of(F.lit(closed_through) - F.expr(f"INTERVAL {LATENESS}"))
+
+
+def _closes(lo: dt.datetime | None, hi: dt.datetime) -> Column:
+    cond = (_closes_at() < F.lit(hi)) & (F.col(WINDOW_MONTH) <= _month_of(F.lit(hi)))
+    return cond if lo is None else cond & (_closes_at() >= F.lit(lo)) & _from_month_of(lo)
+
+
+def _closed_through(progress: DataFrame) -> dt.datetime | None:
+    return progress.agg(F.max("closed_through")).collect()[0][0]
 
 
 def count_hourly_batch(spark: SparkSession, batch: DataFrame, state: str, batch_id: int) -> None:
     """Record one micro-batch's events with their hour, name and actor under its batch id, then
-    emit the hours that closed with this batch: those whose lateness deadline passed."""
-    batch = batch.dropDuplicates(["event_id"]).persist()
-    try:
-        contrib = batch.select("window_start", "event_name_clean", "who", "event_id").withColumn(
-            WINDOW_MONTH, F.trunc(F.to_date("window_start"), "month")).withColumn(
-            "batch_id", F.lit(batch_id).cast("long"))
-        # Partitions (month, batch) belong to this batch alone, so a replay rewrites only its own.
-        (contrib.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(WINDOW_MONTH, "batch_id")
-         .parquet(f"{state}/contributions"))
-        newest = batch.agg(F.max("_ingested_at")).collect()[0][0]
-    finally:
-        batch.unpersist()
-    progress = read_table(spark, f"{state}/progress", _PROGRESS_SCHEMA)
-    lo = progress.where(F.col("batch_id") < batch_id).agg(F.max("closed_through")).collect()[0][0]
-    hi = max(v for v in (newest, lo) if v is not None) if (newest or lo) else None
+    emit the hours that closed with this batch: those whose lateness deadline passed. An event that
+    comes after its hour was emitted is marked, so that the final counts include it."""
+    lo = _closed_through(read_table(spark, f"{state}/progress", _PROGRESS_SCHEMA).where(F.col("batch_id") < batch_id))
+    seen = Observation()
+    contrib = batch.observe(seen, F.max("_ingested_at").alias("newest")).select(
+        "window_start", "event_name_clean", "who", "event_id",
+        (F.lit(False) if lo is None else _closes_at() < F.lit(lo)).alias("reopens"),
+        _month_of("window_start").alias(WINDOW_MONTH), F.lit(batch_id).cast("long").alias("batch_id"))
+    # Partitions (month, batch) belong to this batch alone, so a replay rewrites only its own.
+    (contrib.write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(WINDOW_MONTH, "batch_id")
+     .parquet(f"{state}/contributions"))
+    hi = max((v for v in (seen.get["newest"], lo) if v is not None), default=None)
     if hi is None:
         return
     stored = read_table(spark, f"{state}/contributions", _CONTRIB_SCHEMA)
@@ -140,8 +156,18 @@ def hourly_counts_stream(spark: SparkSession, events: DataFrame, state: str, ava
 
 
 def finalize_hourly_counts(spark: SparkSession, state: str) -> DataFrame:
-    """After all input: the final counts of every hour, recomputed from all contributions
-    (exact even when loads arrived out of order), stored as the final table."""
+    """After all input: the final counts of every hour, stored as the final table.
+
+    Emitted hours are final unless events came for them later, which only loads out of order bring.
+    The months of such hours, and those with hours that no load has closed, are counted anew."""
     stored = read_table(spark, f"{state}/contributions", _CONTRIB_SCHEMA)
-    _window_counts(stored).write.mode("overwrite").parquet(f"{state}/final")
+    emitted = read_table(spark, f"{state}/emitted", _EMITTED_SCHEMA).withColumn(WINDOW_MONTH, _month_of("window_start"))
+    closed_through = _closed_through(read_table(spark, f"{state}/progress", _PROGRESS_SCHEMA))
+    # without a mark, an event was recorded before late ones were marked
+    reopened = stored.where("reopens or reopens is null").select(WINDOW_MONTH).distinct().collect()
+    anew = F.col(WINDOW_MONTH).isin([r[0] for r in reopened])
+    if closed_through is not None:
+        anew = anew | _from_month_of(closed_through)
+    (emitted.where(~anew).select(*COUNT_COLUMNS).unionByName(_window_counts(stored.where(anew)))
+     .write.mode("overwrite").parquet(f"{state}/final"))
     return spark.read.parquet(f"{state}/final").select(*COUNT_COLUMNS)

@@ -340,6 +340,29 @@ def test_hourly_counts_do_not_depend_on_load_order(spark, data_root, scratch):
     assert _rows(got) == _rows(want)
 
 
+def test_final_hourly_counts_read_again_only_months_that_changed_after_they_closed(spark, scratch, monkeypatch):
+    # made-up events, one for each month; a load of January comes last, with a copy and an event without a user
+    def batch(number, *events):
+        rows = [tuple({"event_id": e, "user_id": user, "event_name": "login", "timestamp": dt.datetime(2024, month, 10, 6, 5),
+                       "_ingested_at": dt.datetime(2024, month, 10, 7)}.get(f) for f in TRACK_EVENTS.fieldNames()) for e, month, user in events]
+        event_streams.count_hourly_batch(spark, event_streams.hourly_counting_input(spark.createDataFrame(rows, TRACK_EVENTS)), scratch, number)
+
+    def final():
+        counted = []
+        with monkeypatch.context() as patch:
+            count = event_streams._window_counts
+            patch.setattr(event_streams, "_window_counts", lambda events: counted.append(events) or count(events))
+            rows = event_streams.finalize_hourly_counts(spark, scratch).collect()
+        return {r.window_start.month for r in counted[0].collect()}, {r.window_start.month: (r.events, r.users) for r in rows}
+
+    for month in (1, 2, 3):
+        batch(month, (f"e{month}", month, "u1"))
+    assert final() == ({3}, {1: (1, 1), 2: (1, 1), 3: (1, 1)})
+    batch(4, ("e1", 1, "u1"), ("e4", 1, None), ("e4", 1, None))
+    batch(5)
+    assert final() == ({1, 3}, {1: (2, 1), 2: (1, 1), 3: (1, 1)})
+
+
 def test_colliding_ledger_ids_fail_the_check_and_block_publishing(spark, scratch):
     from cairn.plans.builds import Build
 
